@@ -152,13 +152,13 @@ class Topic:
         record.write.mode("append").parquet(self.path)
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not _exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return 0
         last = self.read(spark).agg(F.max("offset")).first()[0]
         return 0 if last is None else int(last) + 1
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
