@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs import inputs
-from podium.plans import comparison, history, lake, profiles, results, sketches, topic_quality
+from podium.plans import comparison, history, identity, impute, lake, profiles, results, sketches, topic_quality
 from podium.session import run_dir
 from podium.sources.tables import overwrite_parquet
 
@@ -151,3 +151,11 @@ def approx_height_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.report_disagreement(inputs.results(spark, folder), inputs.bio(spark, folder))
+
+
+def athlete_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.athlete_identity_resolution(inputs.bio(spark, folder), inputs.results(spark, folder))
+
+
+def impute_missing_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return impute.impute_missing_measures(inputs.bio(spark, folder), inputs.results(spark, folder))
