@@ -58,3 +58,15 @@ def project_qualified(columns: Iterable[str]) -> list[Column]:
         _, name = qualified.split(".", 1)
         refs.append(F.col(qualified).alias(name))
     return refs
+
+
+def preview_rows(df: DataFrame, n: int = 10, order_by: Iterable[str] | None = None) -> DataFrame:
+    """A few rows for inspection.
+
+    Without ``order_by`` any ``n`` rows come back (the scan stops early);
+    with a unique ordering key the preview repeats from run to run, at the
+    cost of a distributed top-``n``.
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(n)

@@ -29,6 +29,7 @@ from podium.functions.nulls import nan_to_null, sentinel_to_null
 from podium.functions.time import as_of_literal
 from podium.operators.aggregates import mean_of, observe_rows, pair_group_means
 from podium.operators.columns import filter_required
+from podium.operators.joins import salted_join
 from podium.sources.jdbc import AppendTable
 from podium.sources.tables import stage
 from podium.sources.topics import Topic
@@ -179,12 +180,13 @@ def group_avg_per_athlete(results: DataFrame, bio: DataFrame) -> DataFrame:
     )
 
 
-def enriched_pairs(messages: DataFrame, bio: DataFrame) -> DataFrame:
+def enriched_pairs(messages: DataFrame, bio: DataFrame, balance_hot_athletes: bool = True) -> DataFrame:
     """Decoded messages joined to valid bio rows, one row per matching pair.
 
-    The join runs as Spark plans it; with adaptive execution a skewed
-    athlete's partition is split across tasks and a small bio side is
-    broadcast.
+    The pairs are the output, so nothing can be aggregated away first;
+    instead athletes that hold a large share of the messages are spread over
+    many tasks by a salted join.  Streaming callers pass
+    ``balance_hot_athletes=False`` and rely on a size-checked broadcast.
     """
     decoded = decode_messages(messages, ("country_noc", "sport", "athlete_id", "medal"))
     facts = decoded.select(
@@ -193,17 +195,20 @@ def enriched_pairs(messages: DataFrame, bio: DataFrame) -> DataFrame:
         "sport",
         "medal",
         "country_noc",
-    )
+    ).where(F.col("athlete_id").isNotNull())
     dims = valid_bio(bio).select("athlete_id", "sex", "height", "weight")
-    joined = facts.alias("ev").join(dims.alias("bio"), "athlete_id", "inner")
+    if balance_hot_athletes:
+        joined = salted_join(facts.alias("ev"), dims.alias("bio"), "athlete_id")
+    else:
+        joined = facts.join(dims, "athlete_id", "inner")
     return joined.select(
-        F.col("ev.athlete_id_text").alias("athlete_id"),
-        F.col("ev.sport"),
-        F.col("ev.medal"),
-        F.col("bio.sex"),
-        F.col("ev.country_noc"),
-        F.col("bio.height"),
-        F.col("bio.weight"),
+        F.col("athlete_id_text").alias("athlete_id"),
+        "sport",
+        "medal",
+        "sex",
+        "country_noc",
+        "height",
+        "weight",
     )
 
 

@@ -135,12 +135,17 @@ def results_repeated_rows(results: DataFrame) -> DataFrame:
 
 
 def unmatched_result_athletes(results: DataFrame, bio: DataFrame) -> DataFrame:
-    """Result rows whose athlete has no bio row, per athlete id (NULL ids together)."""
+    """Result rows whose athlete has no bio row, per athlete id (NULL ids together).
+
+    Results are first counted per (athlete, sport), so a hot athlete is one
+    row per sport when it reaches the anti-join.
+    """
     ids = bio.select("athlete_id").where(F.col("athlete_id").isNotNull())
-    unmatched = results.join(ids, "athlete_id", "left_anti")
+    per_sport = results.groupBy("athlete_id", "sport").agg(F.count(F.lit(1)).alias("n"))
+    unmatched = per_sport.join(ids, "athlete_id", "left_anti")
     return unmatched.groupBy("athlete_id").agg(
-        F.count(F.lit(1)).alias("result_rows"),
-        F.countDistinct("sport").alias("sports"),
+        F.sum("n").alias("result_rows"),
+        F.count("sport").alias("sports"),
     )
 
 
