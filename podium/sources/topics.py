@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -128,6 +128,9 @@ class Topic:
 
         For a segment folder, offsets continue after the largest one present;
         they are unique and increase in write order, though not consecutive.
+        The end offset of every append is recorded in a small ``_offsets``
+        log inside the folder (readers skip ``_`` paths), so the next append
+        finds it without scanning the messages.
         """
         if self.is_kafka:
             (
@@ -149,12 +152,26 @@ class Topic:
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
+        observation = Observation(f"publish_{self.name}")
+        record = record.observe(observation, F.max("offset").alias("last"), F.count(F.lit(1)).alias("rows"))
         record.write.mode("append").parquet(self.path)
+        ends = observation.get
+        if ends.get("rows"):
+            spark.createDataFrame([(base, int(ends["last"]))], "first long, last long").write.mode(
+                "append"
+            ).parquet(self._offset_log)
+
+    @property
+    def _offset_log(self) -> str:
+        return f"{self.path.rstrip('/')}/_offsets"
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not path_exists(spark, self.path):
-            return 0
-        last = self.read(spark).agg(F.max("offset")).first()[0]
+        if path_exists(spark, self._offset_log):
+            last = spark.read.parquet(self._offset_log).agg(F.max("last")).first()[0]
+        elif path_exists(spark, self.path):
+            last = self.read(spark).agg(F.max("offset")).first()[0]
+        else:
+            last = None
         return 0 if last is None else int(last) + 1
 
 
