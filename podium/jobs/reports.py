@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs import inputs
-from podium.plans import comparison, history, identity, impute, lake, profiles, results, sketches, topic_quality
+from podium.plans import (
+    comparison,
+    history,
+    identity,
+    impute,
+    lake,
+    physique,
+    profiles,
+    results,
+    sketches,
+    topic_quality,
+)
 from podium.session import run_dir
 from podium.sources.tables import overwrite_parquet
 
@@ -159,3 +170,11 @@ def athlete_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_missing_measures(spark: SparkSession, folder: str) -> DataFrame:
     return impute.impute_missing_measures(inputs.bio(spark, folder), inputs.results(spark, folder))
+
+
+def bmi_by_sport_sex(spark: SparkSession, folder: str) -> DataFrame:
+    return physique.bmi_by_sport_sex(inputs.results(spark, folder), inputs.bio(spark, folder))
+
+
+def medalist_height_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return physique.medalist_height_gap(inputs.results(spark, folder), inputs.bio(spark, folder))

@@ -7,7 +7,7 @@ import pytest
 from podium.jobs import enrichment as ej
 from podium.jobs import lake as lj
 from podium.jobs import reports as rj
-from podium.plans import enrichment, history, landing_quality, profiles, results, sketches, topic_quality
+from podium.plans import enrichment, history, landing_quality, physique, profiles, results, sketches, topic_quality
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -51,6 +51,8 @@ CASES = {
     "topic_distinct_results": (rj.topic_distinct_results, topic_quality.TOPIC_DISTINCT_RESULTS_SQL),
     "topic_table_reconciliation": (rj.topic_table_reconciliation, topic_quality.TOPIC_TABLE_RECONCILIATION_SQL),
     "topic_lateness_report": (rj.topic_lateness_report, topic_quality.TOPIC_LATENESS_REPORT_SQL),
+    "bmi_by_sport_sex": (rj.bmi_by_sport_sex, physique.BMI_BY_SPORT_SEX_SQL),
+    "medalist_height_gap": (rj.medalist_height_gap, physique.MEDALIST_HEIGHT_GAP_SQL),
 }
 
 STAMPED = {
