@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.session import ensure_checkpoint_dir
+
 # Latin letters with diacritics and the plain letter each folds to.
 ACCENT_FOLDS = (
     ("àáâãäåāăą", "a"),
@@ -62,6 +64,7 @@ def birth_year(born: Column) -> Column:
 
 def _propagate(edges: DataFrame) -> DataFrame:
     """Smallest athlete id reachable from each id over (id, key) edges."""
+    ensure_checkpoint_dir(edges.sparkSession)
     labels = edges.select("athlete_id").distinct().withColumn("label", F.col("athlete_id"))
     for _ in range(MAX_ROUNDS):
         key_labels = edges.join(labels, "athlete_id").groupBy("key").agg(F.min("label").alias("key_label"))

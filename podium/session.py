@@ -39,3 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """Return a new, unused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/podium/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point DataFrame ``checkpoint()`` at the shared folder when it has no folder yet."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(spark)}/podium/rdd-checkpoints")

@@ -15,12 +15,12 @@ where one is installed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.sources.topics import path_exists
+from podium.sources.topics import path_exists, remove_path
 
 VERSION = "version"
 
@@ -29,6 +29,8 @@ VERSION = "version"
 class VersionedTable:
     path: str
     keys: tuple[str, ...]
+    retain: int = 2
+    written: list[int] = field(default_factory=list, compare=False, repr=False)
 
     def versions(self, spark: SparkSession) -> list[int]:
         """Committed versions, oldest first."""
@@ -65,6 +67,16 @@ class VersionedTable:
             .partitionBy(VERSION)
             .parquet(self.path)
         )
+        if version not in self.written:
+            self.written.append(version)
+        self._drop_old(spark)
+
+    def _drop_old(self, spark: SparkSession) -> None:
+        """Remove versions this object wrote that are older than the newest ``retain``."""
+        keep = set(sorted(self.versions(spark))[-self.retain :])
+        for version in [v for v in self.written if v not in keep]:
+            remove_path(spark, f"{self.path}/{VERSION}={version}")
+            self.written.remove(version)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

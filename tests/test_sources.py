@@ -129,3 +129,11 @@ def test_topic_reads_one_segment_of_a_folder(spark, sf001):
     topic = Topic("athlete_event_results", path=sf001, segment_glob="result_messages.parquet")
     assert topic.read(spark).count() == spark.read.parquet(os.path.join(sf001, "result_messages.parquet")).count()
     assert topic.read(spark).where(F.col("value").isNull()).count() >= 0
+
+
+def test_versioned_table_expires_its_own_old_versions(spark):
+    table = VersionedTable(f"{run_dir(spark, 'test-expire')}/k", ("g",))
+    for version in range(4):
+        table.merge(spark, spark.createDataFrame([("a", float(version))], "g string, v double"), version)
+    assert table.versions(spark) == [2, 3]
+    assert table.read(spark).first().v == 3.0
