@@ -21,12 +21,16 @@ HOT = "_hot"
 
 
 def hot_keys(facts: DataFrame, key: str, share: float = 0.001) -> DataFrame:
-    """Keys holding at least ``share`` of all rows (at most ``1 / share`` of them)."""
-    total = facts.select(F.count(F.lit(1))).scalar()
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    """Keys holding at least ``share`` of all rows (at most ``1 / share`` of them).
+
+    The total is summed from the same per-key counts, whose shuffle Spark
+    reuses, so finding hot keys costs one partially aggregated pass.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
     limit = max(1, int(1 / share))
     return (
-        counts.where(F.col("_rows") >= F.lit(share) * total)
+        counts.where(F.col(key).isNotNull() & (F.col("_rows") >= F.lit(share) * total))
         .orderBy(F.col("_rows").desc())
         .limit(limit)
         .select(key)

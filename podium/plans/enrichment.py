@@ -63,10 +63,13 @@ def decode_messages(
     """Decode message payloads into result fields as nullable text; medal 'nan' becomes NULL.
 
     ``keep`` names record columns (such as ``offset``) to carry alongside.
+    The parsed struct comes out of a one-row ``inline`` generator: filters
+    on decoded fields (such as the join's ``athlete_id IS NOT NULL``) then
+    stop at the generator instead of being pushed below it with a second
+    copy of ``from_json``, so each payload is parsed once.
     """
-    decoded = messages.select(
-        decode_results(payload_text(F.col("value")), fields).alias("m"), *keep
-    ).select("m.*", *keep)
+    parsed = F.struct(decode_results(payload_text(F.col("value")), fields).alias("m"), *[F.col(k) for k in keep])
+    decoded = messages.select(F.inline(F.array(parsed))).select("m.*", *keep)
     if "medal" in fields:
         decoded = decoded.withColumn("medal", sentinel_to_null(F.col("medal")))
     return decoded
