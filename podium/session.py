@@ -51,3 +51,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(f"{shared_dir(spark)}/podium/rdd-checkpoints")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send functions of a module to Python workers by value.
+
+    Functions that run on executors (pandas UDF bodies, state functions)
+    are normally pickled as references, so every executor would need this
+    package installed.  Pickling them by value ships their code with the
+    task instead.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

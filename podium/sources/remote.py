@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from podium.session import ship_by_value
+
 INGEST_SCHEMA = StructType(
     [
         StructField("table", StringType(), False),
@@ -74,6 +76,7 @@ def remote_ingest(
     ``report_path`` by the same job that downloads, and the returned
     DataFrame reads that report, so later actions do not download again.
     """
+    ship_by_value(__name__)
     files = manifest.select("table", "url").distinct()
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), "url")
     landed = spread.mapInPandas(_fetch_partition(landing_dir, timeout), INGEST_SCHEMA)
