@@ -30,7 +30,8 @@ def test_lake_refresh_matches_plain_python(spark, sf001):
             tuple(brute.clean(v) if t == "string" else v for v, t in zip(r, types)) for r in rows
         }
         silver[kind] = [dict(zip(names, r)) for r in cleaned]
-        assert spark.read.parquet(lake.silver(kind)).count() == len(cleaned)
+        written = {tuple(r) for r in spark.read.parquet(lake.silver(kind)).collect()}
+        assert written == cleaned
 
     expected = brute.gold(silver[RESULTS], silver[BIO])
     got = {(r.sport, r.medal, r.sex, r.country_noc): (r.avg_weight, r.avg_height) for r in gold}
@@ -52,8 +53,21 @@ def test_rerun_replaces_layers(spark, sf001):
 
     assert sorted(map(key, first)) == sorted(map(key, second))
     counts = {(r.stage, r.kind): r.rows for r in stage_counts(spark, lines, lake).collect()}
+    raw = _lines(sf001)
+    silver = {}
+    for kind in (BIO, RESULTS):
+        names, types, rows = brute.parse_landed(raw, kind)
+        assert counts[("landing", kind)] == counts[("bronze", kind)] == len(rows)
+        cleaned = {tuple(brute.clean(v) if t == "string" else v for v, t in zip(r, types)) for r in rows}
+        assert counts[("silver", kind)] == len(cleaned)
+        silver[kind] = [dict(zip(names, r)) for r in cleaned]
+    per_bio = {}
+    for b in silver[BIO]:
+        if b["athlete_id"] is not None:
+            per_bio[b["athlete_id"]] = per_bio.get(b["athlete_id"], 0) + 1
+    pairs = sum(per_bio.get(r["athlete_id"], 0) for r in silver[RESULTS] if r["athlete_id"] is not None)
+    assert counts[("joined", "gold")] == pairs
     assert counts[("gold", "gold")] == len(second)
-    assert counts[("bronze", BIO)] == counts[("landing", BIO)]
 
 
 def test_clean_and_dedup_merges_rows_differing_in_removed_characters(spark):
