@@ -201,7 +201,7 @@ def enriched_pairs(messages: DataFrame, bio: DataFrame, balance_hot_athletes: bo
     ).where(F.col("athlete_id").isNotNull())
     dims = valid_bio(bio).select("athlete_id", "sex", "height", "weight")
     if balance_hot_athletes:
-        joined = salted_join(facts.alias("ev"), dims.alias("bio"), "athlete_id")
+        joined = salted_join(facts, dims, "athlete_id")
     else:
         joined = facts.join(dims, "athlete_id", "inner")
     return joined.select(

@@ -44,9 +44,6 @@ ACCENT_FOLDS = (
 _FROM = "".join(letters for letters, _ in ACCENT_FOLDS)
 _TO = "".join(plain * len(letters) for letters, plain in ACCENT_FOLDS)
 
-MAX_ROUNDS = 30
-
-
 def name_key(name: Column) -> Column:
     """Normalised name: folded, letters only, words sorted; NULL when nothing is left."""
     folded = F.translate(F.lower(name), _FROM, _TO)
@@ -63,10 +60,14 @@ def birth_year(born: Column) -> Column:
 
 
 def _propagate(edges: DataFrame) -> DataFrame:
-    """Smallest athlete id reachable from each id over (id, key) edges."""
+    """Smallest athlete id reachable from each id over (id, key) edges.
+
+    Runs until no label changes; labels only ever decrease, so it ends, after
+    about as many rounds as the longest chain of linked ids.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     labels = edges.select("athlete_id").distinct().withColumn("label", F.col("athlete_id"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_labels = edges.join(labels, "athlete_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_labels, "key").groupBy("athlete_id").agg(F.min("key_label").alias("offer"))
         updated = (

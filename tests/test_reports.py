@@ -161,3 +161,17 @@ def test_imputation_beats_the_overall_mean_on_held_out_weights(spark, sf01):
     ).first()
     assert errors.regressed > 0
     assert errors.model < errors.baseline
+
+
+def test_identity_follows_chains_of_links(spark):
+    from podium.plans.identity import athlete_identity_resolution
+
+    # Made-up rows: 10-11 share a name and year, 11-12 share another spelling and year, and so on.
+    rows = []
+    for i in range(6):
+        rows.append((10 + i, f"Name{i}", f"{1900 + i}"))
+        rows.append((11 + i, f"Name{i}", f"{1900 + i}"))
+    bio = spark.createDataFrame(rows, "athlete_id long, name string, born string")
+    results = spark.createDataFrame([(16, "Name5")], "athlete_id long, athlete string")
+    out = athlete_identity_resolution(bio, results).collect()
+    assert {r.entity_id for r in out} == {10}
