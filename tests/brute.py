@@ -9,8 +9,9 @@ import struct
 from collections import defaultdict
 
 DISALLOWED = re.compile(r"[^A-Za-z0-9 ,.\\\"']")
-DECIMAL = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
-SPECIAL = re.compile(r"^\s*[+-]?(nan|inf|infinity)\s*$", re.IGNORECASE)
+# Surrounding white space is ASCII white space, as in the Java patterns Spark runs.
+DECIMAL = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", re.ASCII)
+SPECIAL = re.compile(r"^\s*[+-]?(nan|inf|infinity)\s*$", re.IGNORECASE | re.ASCII)
 
 
 def clean(value):
@@ -27,7 +28,7 @@ def to_float32(value):
         text = str(value)
         if not (DECIMAL.match(text) or SPECIAL.match(text)):
             return None
-        number = float(text.strip())
+        number = float(text.strip(" \t\n\x0b\f\r"))
     if math.isnan(number):
         return float("nan")
     try:
@@ -44,7 +45,7 @@ def to_double(value):
     text = str(value)
     if not (DECIMAL.match(text) or SPECIAL.match(text)):
         return None
-    return float(text.strip())
+    return float(text.strip(" \t\n\x0b\f\r"))
 
 
 def mean(values):
@@ -151,4 +152,6 @@ def close(a, b, rel=1e-9):
         return a is None and b is None
     if math.isnan(a) or math.isnan(b):
         return math.isnan(a) and math.isnan(b)
+    if a == b:
+        return True
     return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
