@@ -30,7 +30,7 @@ from podium.operators.aggregates import (
     pair_group_means,
 )
 from podium.operators.columns import map_string_columns
-from podium.sources.landing import parse_landed
+from podium.sources.landing import parse_landed, read_csv_files
 from podium.sources.tables import overwrite_parquet, read_layer
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,21 @@ def landing_to_bronze(spark: SparkSession, lines: DataFrame, table: str, lake: L
     return read_layer(spark, f"{lake.root}/bronze", table)
 
 
+def files_to_bronze(spark: SparkSession, csv_path: str, table: str, lake: Lake) -> DataFrame:
+    """Load landed CSV files (header row, inferred types) into the bronze layer.
+
+    This is the file-based form of :func:`landing_to_bronze` for a landing
+    folder holding the extracts as files; Spark's CSV reader infers the
+    types in its own pass over the files.
+    """
+    df = read_csv_files(spark, csv_path)
+    log.info("bronze %s schema: %s", table, df.schema.simpleString())
+    observed, observation = observe_rows(df, f"bronze_files_{table}")
+    overwrite_parquet(observed, lake.bronze(table))
+    log.info("bronze %s: read %s rows", table, observation.get.get("rows"))
+    return read_layer(spark, f"{lake.root}/bronze", table)
+
+
 def clean_and_dedup(df: DataFrame) -> DataFrame:
     """Clean every string column, then keep one copy of equal rows."""
     return dedup_rows(map_string_columns(df, clean_text))
