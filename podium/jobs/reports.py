@@ -178,3 +178,7 @@ def bmi_by_sport_sex(spark: SparkSession, folder: str) -> DataFrame:
 
 def medalist_height_gap(spark: SparkSession, folder: str) -> DataFrame:
     return physique.medalist_height_gap(inputs.results(spark, folder), inputs.bio(spark, folder))
+
+
+def sex_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.sex_value_profile(inputs.bio(spark, folder))

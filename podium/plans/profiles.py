@@ -120,6 +120,17 @@ def medal_value_profile(results: DataFrame) -> DataFrame:
     )
 
 
+def sex_value_profile(bio: DataFrame) -> DataFrame:
+    """Each distinct sex spelling with its bio rows and athletes, and its value under each report's rule.
+
+    The topic job groups the text as it is; the lake groups it after the
+    allow-list cleaner, which keeps a leading space and maps NULL to 'None'.
+    """
+    return bio.groupBy("sex").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("athlete_id").alias("athletes")
+    ).select("sex", "rows", "athletes", F.col("sex").alias("topic_value"), clean_text(F.col("sex")).alias("lake_value"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the profiles above.
 # CLEAN(x) is written out as regexp_replace(coalesce(x, 'None'), '[^A-Za-z0-9 ,.\x22\x27\x5C]', '', 'g').
 
@@ -227,3 +238,9 @@ FROM t, (
          count(*) FILTER (WHERE regexp_full_match(special_notes, '\\s*')) FROM athlete_bio
 ) c
 """
+
+SEX_VALUE_PROFILE_SQL = """
+SELECT sex, count(*) AS rows, count(DISTINCT athlete_id) AS athletes, sex AS topic_value,
+       regexp_replace(coalesce(sex, 'None'), '[^A-Za-z0-9 ,.\\x22\\x27\\x5C]', '', 'g') AS lake_value
+FROM athlete_bio GROUP BY sex
+"""

@@ -53,6 +53,7 @@ CASES = {
     "topic_lateness_report": (rj.topic_lateness_report, topic_quality.TOPIC_LATENESS_REPORT_SQL),
     "bmi_by_sport_sex": (rj.bmi_by_sport_sex, physique.BMI_BY_SPORT_SEX_SQL),
     "medalist_height_gap": (rj.medalist_height_gap, physique.MEDALIST_HEIGHT_GAP_SQL),
+    "sex_value_profile": (rj.sex_value_profile, profiles.SEX_VALUE_PROFILE_SQL),
 }
 
 STAMPED = {
