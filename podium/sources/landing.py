@@ -76,6 +76,19 @@ def lines_of_kind(lines: DataFrame, kind: str, root: str = "landing") -> DataFra
     return lines.where(F.col("path").startswith(f"{root}/{kind}/"))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan gives fewer splits than cores.
+
+    CSV parsing is CPU-bound.  A large landing table is already split by
+    Parquet row groups and passes through unchanged; a table of a single row
+    group would otherwise be parsed by one task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def _ddl(names: list[str]) -> str:
     return ", ".join(f"`{n}` STRING" for n in names)
 
@@ -93,9 +106,11 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
         .distinct()
         .collect()
     ]
-    data = lines.where(F.col("line_no") > 1).select(
-        "path", without_cr(F.col("line")).alias("line")
-    ).where(F.col("line") != "")
+    data = spread_for_parsing(
+        lines.where(F.col("line_no") > 1).select("path", without_cr(F.col("line")).alias("line")).where(
+            F.col("line") != ""
+        )
+    )
     if not headers:
         return data.select().limit(0), []
     header_of = lines.where(F.col("line_no") == 1).select(
