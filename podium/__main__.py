@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
-            print(name)
+            summary = (jobs[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:36s} {summary}")
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m podium list'")

@@ -3,7 +3,7 @@ from podium.__main__ import available_jobs, main
 
 def test_cli_lists_jobs(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert {"lake_refresh", "topic_enrichment_avg", "stream_group_avg", "medal_table"} <= set(listed)
     assert set(listed) == set(available_jobs())
 
