@@ -75,14 +75,17 @@ def landing_to_bronze(spark: SparkSession, lines: DataFrame, table: str, lake: L
     return read_layer(spark, f"{lake.root}/bronze", table)
 
 
-def files_to_bronze(spark: SparkSession, csv_path: str, table: str, lake: Lake) -> DataFrame:
-    """Load landed CSV files (header row, inferred types) into the bronze layer.
+def files_to_bronze(
+    spark: SparkSession, csv_path: str, table: str, lake: Lake, schema: str | None = None
+) -> DataFrame:
+    """Load landed CSV files (header row) into the bronze layer.
 
     This is the file-based form of :func:`landing_to_bronze` for a landing
-    folder holding the extracts as files; Spark's CSV reader infers the
-    types in its own pass over the files.
+    folder holding the extracts as files.  Without ``schema`` Spark's CSV
+    reader infers the types in its own pass over the files; with a DDL
+    ``schema`` the load reads the files once.
     """
-    df = read_csv_files(spark, csv_path)
+    df = read_csv_files(spark, csv_path, schema)
     log.info("bronze %s schema: %s", table, df.schema.simpleString())
     observed, observation = observe_rows(df, f"bronze_files_{table}")
     overwrite_parquet(observed, lake.bronze(table))

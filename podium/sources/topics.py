@@ -73,6 +73,7 @@ class Topic:
     client_options: Mapping[str, str] = field(default_factory=dict)
     segment_glob: str | None = None
     partitions: int = 1
+    min_read_partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -81,6 +82,9 @@ class Topic:
     def _kafka(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers}
         options.update(self.client_options)
+        if self.min_read_partitions:
+            # Split large topic partitions over more Spark tasks than the topic has partitions.
+            options["minPartitions"] = str(self.min_read_partitions)
         return options
 
     def read(self, spark: SparkSession) -> DataFrame:

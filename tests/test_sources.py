@@ -137,3 +137,10 @@ def test_versioned_table_expires_its_own_old_versions(spark):
         table.merge(spark, spark.createDataFrame([("a", float(version))], "g string, v double"), version)
     assert table.versions(spark) == [2, 3]
     assert table.read(spark).first().v == 3.0
+
+
+def test_kafka_topic_options():
+    topic = Topic("t", bootstrap_servers="b:9092", client_options={"kafka.security.protocol": "SSL"}, min_read_partitions=64)
+    options = topic._kafka()
+    assert options == {"kafka.bootstrap.servers": "b:9092", "kafka.security.protocol": "SSL", "minPartitions": "64"}
+    assert topic.is_kafka and not Topic("t", path="/x").is_kafka
