@@ -90,8 +90,13 @@ def athlete_identity_resolution(bio: DataFrame, results: DataFrame) -> DataFrame
     ``entity_id`` is the smallest athlete id of the entity.  ``source`` is
     'bio' or 'result'; result names that cannot be placed have NULL entity.
     """
-    bio_rows = bio.where(F.col("athlete_id").isNotNull()).select(
-        "athlete_id", "name", name_key(F.col("name")).alias("name_key"), birth_year(F.col("born")).alias("year")
+    ensure_checkpoint_dir(bio.sparkSession)
+    bio_rows = (
+        bio.where(F.col("athlete_id").isNotNull())
+        .select(
+            "athlete_id", "name", name_key(F.col("name")).alias("name_key"), birth_year(F.col("born")).alias("year")
+        )
+        .checkpoint()
     )
     edges = (
         bio_rows.where(F.col("name_key").isNotNull() & F.col("year").isNotNull())

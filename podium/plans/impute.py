@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.casts import lenient_double
+from podium.session import ensure_checkpoint_dir
 
 NUMBER = r"[0-9]+(\.[0-9]+)?"
 
@@ -74,6 +75,10 @@ def impute_missing_measures(bio: DataFrame, results: DataFrame) -> DataFrame:
         weight_value.alias("w"),
         weight_source.alias("w_src"),
     ).join(main_sport(results), "athlete_id", "left")
+    # The fitted models and the final join all read these rows; checkpointing
+    # them once keeps the result table from being aggregated four times.
+    ensure_checkpoint_dir(bio.sparkSession)
+    rows = rows.checkpoint()
 
     known = rows.where(F.col("h").isNotNull() & F.col("w").isNotNull())
     lines = known.groupBy("sex").agg(
