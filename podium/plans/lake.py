@@ -136,13 +136,19 @@ def gold_averages(results: DataFrame, bio: DataFrame, at: datetime | None = None
     )
 
 
-def silver_to_gold(spark: SparkSession, lake: Lake, at: datetime | None = None) -> DataFrame:
-    """Build the gold ``avg_stats`` table from the silver layer."""
+def silver_to_gold(
+    spark: SparkSession, lake: Lake, at: datetime | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Build the gold ``avg_stats`` table from the silver layer.
+
+    ``partition_by`` (for example ``["sport"]``) lays the table out in
+    folders so readers filtering on those columns skip the rest.
+    """
     results = read_layer(spark, f"{lake.root}/silver", RESULTS)
     bio = read_layer(spark, f"{lake.root}/silver", BIO)
     gold = gold_averages(results, bio, at)
     observed, observation = observe_rows(gold, "gold")
-    overwrite_parquet(observed, lake.gold)
+    overwrite_parquet(observed, lake.gold, partition_by)
     log.info("gold: wrote %s rows", observation.get.get("rows"))
     return spark.read.parquet(lake.gold)
 

@@ -79,3 +79,39 @@ def test_clean_and_dedup_merges_rows_differing_in_removed_characters(spark):
     out = sorted(clean_and_dedup(df).collect(), key=lambda r: r.id)
     assert [(r.event, r.id) for r in out] == [("Men", 1), ("JeanFranois", 2)]
     assert out[0].x is None and math.isnan(out[1].x)
+
+
+def test_failed_stage_stops_later_stages(spark, sf001, monkeypatch):
+    from podium.plans import lake as lake_module
+
+    lines = spark.read.parquet(os.path.join(sf001, "landing_csv.parquet"))
+    lake = Lake(run_dir(spark, "test-lake-fail"))
+    called = []
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("silver stage failed")
+
+    monkeypatch.setattr(lake_module, "bronze_to_silver", broken)
+    monkeypatch.setattr(lake_module, "silver_to_gold", lambda *a, **k: called.append("gold"))
+    try:
+        lake_module.lake_refresh(spark, lines, lake)
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("the refresh should fail")
+    assert called == []
+    assert spark.read.parquet(lake.bronze(BIO)).count() > 0
+    assert not os.path.exists(lake.gold)
+
+
+def test_gold_can_be_partitioned(spark, sf001):
+    from podium.plans.lake import bronze_to_silver, landing_to_bronze, silver_to_gold
+
+    lines = spark.read.parquet(os.path.join(sf001, "landing_csv.parquet"))
+    lake = Lake(run_dir(spark, "test-lake-partitioned"))
+    for table in (BIO, RESULTS):
+        landing_to_bronze(spark, lines, table, lake)
+        bronze_to_silver(spark, lake, table)
+    gold = silver_to_gold(spark, lake, partition_by=["sport"])
+    assert any(name.startswith("sport=") for name in os.listdir(lake.gold))
+    assert gold.count() == lake_refresh(spark, lines, Lake(run_dir(spark, "test-lake-flat"))).count()
