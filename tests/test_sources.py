@@ -144,3 +144,35 @@ def test_kafka_topic_options():
     options = topic._kafka()
     assert options == {"kafka.bootstrap.servers": "b:9092", "kafka.security.protocol": "SSL", "minPartitions": "64"}
     assert topic.is_kafka and not Topic("t", path="/x").is_kafka
+
+
+class _FakeResponse:
+    """A made-up HTTP response for the download tests."""
+
+    def __init__(self, status, body=b"a,b\n1,2\n"):
+        self.status = status
+        self._body = [body]
+
+    def read(self, size=-1):
+        return self._body.pop() if self._body else b""
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_fetch_accepts_only_status_200(tmp_path, monkeypatch):
+    from podium.sources import remote
+
+    target = tmp_path / "landing" / "t.csv"
+    monkeypatch.setattr(remote.urllib.request, "urlopen", lambda url, timeout: _FakeResponse(200))
+    assert remote.fetch("https://example.invalid/t.csv", str(target), 5) == 8
+    assert target.read_bytes() == b"a,b\n1,2\n"
+    assert [p.name for p in target.parent.iterdir()] == ["t.csv"]
+    for status in (204, 302, 500):
+        monkeypatch.setattr(remote.urllib.request, "urlopen", lambda url, timeout, s=status: _FakeResponse(s))
+        with pytest.raises(RuntimeError):
+            remote.fetch("https://example.invalid/t.csv", str(tmp_path / "other.csv"), 5)
+    assert not (tmp_path / "other.csv").exists()
