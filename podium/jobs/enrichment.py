@@ -54,7 +54,7 @@ def topic_enrichment_avg(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "enrichment")
     return enrichment.run_topic_enrichment(
         spark,
-        inputs.results_topic(folder),
+        inputs.results_topic(spark, folder),
         inputs.bio(spark, folder),
         Topic(AGGREGATE_TOPIC, path=f"{base}/topics/{AGGREGATE_TOPIC}"),
         AppendTable(path=f"{base}/tables/aggregated_athlete_results"),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.sources.tables import read_table
-from podium.sources.topics import Topic
+from podium.sources.tables import read_table, table_path
+from podium.sources.topics import topic_over_table
 
 BIO = "athlete_bio"
 RESULTS = "athlete_event_results"
@@ -35,10 +35,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DOCUMENTS)
 
 
-def results_topic(folder: str) -> Topic:
+def results_topic(spark: SparkSession, folder: str) -> Topic:
     """The results topic as its record table in the tables folder."""
-    return Topic(RESULTS, path=folder, segment_glob=f"{MESSAGES}.parquet")
+    return topic_over_table(spark, RESULTS, table_path(folder, MESSAGES))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return results_topic(folder).read(spark)
+    return results_topic(spark, folder).read(spark)

@@ -179,6 +179,21 @@ class Topic:
         return 0 if last is None else int(last) + 1
 
 
+def topic_over_table(spark: SparkSession, name: str, table_path: str) -> Topic:
+    """A topic over a record table stored as a Parquet folder or as one Parquet file.
+
+    A folder is read as the topic's segments; a single file is read through
+    its parent folder with a file-name filter, since streaming sources need
+    a folder.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return Topic(name, path=table_path)
+    return Topic(name, path=str(hadoop_path.getParent().toString()), segment_glob=hadoop_path.getName())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -176,3 +176,15 @@ def test_fetch_accepts_only_status_200(tmp_path, monkeypatch):
         with pytest.raises(RuntimeError):
             remote.fetch("https://example.invalid/t.csv", str(tmp_path / "other.csv"), 5)
     assert not (tmp_path / "other.csv").exists()
+
+
+def test_topic_over_a_folder_or_a_single_file(spark, sf001):
+    from podium.sources.topics import topic_over_table
+
+    single = topic_over_table(spark, "t", os.path.join(sf001, "result_messages.parquet"))
+    assert single.segment_glob == "result_messages.parquet"
+    folder = f"{run_dir(spark, 'test-topic-folder')}/result_messages.parquet"
+    single.read(spark).write.parquet(folder)
+    as_folder = topic_over_table(spark, "t", folder)
+    assert as_folder.segment_glob is None
+    assert as_folder.read(spark).count() == single.read(spark).count()
