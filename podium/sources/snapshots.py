@@ -60,8 +60,12 @@ class VersionedTable:
                 condition = match if condition is None else condition & match
             kept = previous.join(rows, condition, "left_anti")
             merged = kept.unionByName(rows.select(*previous.columns))
+        self.replace(spark, merged, version)
+
+    def replace(self, spark: SparkSession, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` as the whole table at version ``version``."""
         (
-            merged.withColumn(VERSION, F.lit(version))
+            rows.withColumn(VERSION, F.lit(version))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(VERSION)
