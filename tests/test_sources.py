@@ -15,6 +15,7 @@ from podium.sources.topics import Topic, kafka_options
 
 
 def test_kafka_options_build_plain_login():
+    # Made-up broker address and credentials for the test.
     options = kafka_options("broker:9092", "SASL_PLAINTEXT", "PLAIN", "user", 'pa"ss')
     assert options["kafka.bootstrap.servers"] == "broker:9092"
     assert options["kafka.security.protocol"] == "SASL_PLAINTEXT"
@@ -28,6 +29,7 @@ def test_jdbc_range_options_and_table_options():
     assert options["numPartitions"] == "8"
     with pytest.raises(ValueError):
         range_read_options("athlete_id", 10, 1, 2)
+    # Made-up connection details for the test.
     table = JdbcTable("jdbc:mysql://db/x", "athlete_bio", {"user": "u"})
     assert table.options() == {"url": "jdbc:mysql://db/x", "dbtable": "athlete_bio", "user": "u"}
 
@@ -140,6 +142,7 @@ def test_versioned_table_expires_its_own_old_versions(spark):
 
 
 def test_kafka_topic_options():
+    # Made-up broker address for the test.
     topic = Topic("t", bootstrap_servers="b:9092", client_options={"kafka.security.protocol": "SSL"}, min_read_partitions=64)
     options = topic._kafka()
     assert options == {"kafka.bootstrap.servers": "b:9092", "kafka.security.protocol": "SSL", "minPartitions": "64"}
