@@ -58,3 +58,30 @@ def salted_join(
         SALT, F.explode(F.when(F.col(HOT), every_salt).otherwise(F.array(F.lit(0))))
     )
     return salted_facts.join(copied_dims.drop(HOT), [key, SALT], "inner").drop(SALT, HOT)
+
+
+# Largest dimension, in rows, that a join broadcasts to every executor.  The
+# dimensions joined here are a few narrow columns per athlete (about 60 bytes
+# a row), so this caps a broadcast near 30 MB.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``row_limit`` rows (counting stops just past the limit)."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a table for broadcast when it has at most ``row_limit`` rows."""
+    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
+
+
+def skew_safe_join(facts: DataFrame, dims: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Inner join that no hot key can unbalance.
+
+    A dimension under ``row_limit`` rows is broadcast, so every fact row is
+    joined where it lies; a larger one goes through :func:`salted_join`.
+    """
+    if fits_broadcast(dims, row_limit):
+        return facts.join(F.broadcast(dims), key, "inner")
+    return salted_join(facts, dims, key)

@@ -29,7 +29,7 @@ from podium.functions.nulls import nan_to_null, sentinel_to_null
 from podium.functions.time import as_of_literal
 from podium.operators.aggregates import mean_of, observe_rows, pair_group_means
 from podium.operators.columns import filter_required
-from podium.operators.joins import salted_join
+from podium.operators.joins import skew_safe_join
 from podium.sources.jdbc import AppendTable
 from podium.sources.tables import stage
 from podium.sources.topics import Topic
@@ -186,10 +186,11 @@ def group_avg_per_athlete(results: DataFrame, bio: DataFrame) -> DataFrame:
 def enriched_pairs(messages: DataFrame, bio: DataFrame, balance_hot_athletes: bool = True) -> DataFrame:
     """Decoded messages joined to valid bio rows, one row per matching pair.
 
-    The pairs are the output, so nothing can be aggregated away first;
-    instead athletes that hold a large share of the messages are spread over
-    many tasks by a salted join.  Streaming callers pass
-    ``balance_hot_athletes=False`` and rely on a size-checked broadcast.
+    The pairs are the output, so nothing can be aggregated away first.  A
+    bio side under a checked row count is broadcast; a larger one is joined
+    with athletes that hold a large share of the messages spread over many
+    tasks (a salted join).  Streaming callers pass
+    ``balance_hot_athletes=False`` and broadcast the static side themselves.
     """
     decoded = decode_messages(messages, ("country_noc", "sport", "athlete_id", "medal"))
     facts = decoded.select(
@@ -201,7 +202,7 @@ def enriched_pairs(messages: DataFrame, bio: DataFrame, balance_hot_athletes: bo
     ).where(F.col("athlete_id").isNotNull())
     dims = valid_bio(bio).select("athlete_id", "sex", "height", "weight")
     if balance_hot_athletes:
-        joined = salted_join(facts, dims, "athlete_id")
+        joined = skew_safe_join(facts, dims, "athlete_id")
     else:
         joined = facts.join(dims, "athlete_id", "inner")
     return joined.select(

@@ -74,3 +74,15 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark):
     salted = sorted(tuple(r) for r in salted_join(facts, dims, "k", salts=8, share=0.1).select("k", "v", "d").collect())
     assert salted == plain
     assert [r.k for r in hot_keys(facts, "k", share=0.1).collect()] == [7]
+
+
+def test_skew_safe_join_takes_either_path(spark):
+    from podium.operators.joins import skew_safe_join
+
+    # Made-up facts and dimension; a row limit of 1 forces the salted path.
+    facts = spark.createDataFrame([(7, i) for i in range(50)] + [(3, 1)], "k int, v int")
+    dims = spark.createDataFrame([(7, "a"), (3, "c")], "k int, d string")
+    plain = sorted(tuple(r) for r in facts.join(dims, "k").collect())
+    for limit in (1, 10):
+        got = sorted(tuple(r) for r in skew_safe_join(facts, dims, "k", row_limit=limit).select("k", "v", "d").collect())
+        assert got == plain
