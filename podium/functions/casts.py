@@ -12,19 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent, padded by
-# optional white space.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# The special floating point spellings Spark's cast accepts.
-SPECIAL_PATTERN = r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"
+# A number under the lenient rule, padded by optional white space: an
+# optionally signed decimal with optional fraction and exponent, or one of
+# the special spellings nan, inf and infinity in any case.
+NUMBER_PATTERN = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 # A whole number with optional sign, padded by optional white space.
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def numeric_text(col: Column) -> Column:
     """True when a text reads as a number under the lenient rule."""
-    text = col.cast("string")
-    return text.rlike(DECIMAL_PATTERN) | text.rlike(SPECIAL_PATTERN)
+    return col.cast("string").rlike(NUMBER_PATTERN)
 
 
 def _lenient(col: Column, type_name: str) -> Column:
