@@ -1,11 +1,17 @@
-"""Loading the named input tables of a tables folder."""
+"""Loading the named input tables of a tables folder.
+
+Each loader checks that the table has the columns the jobs read, so a
+misnamed or partial table fails at once with the missing names instead of
+deep inside a plan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.functions.json import RESULT_FIELDS
 from podium.sources.tables import read_table, table_path
-from podium.sources.topics import topic_over_table
+from podium.sources.topics import Topic, topic_over_table
 
 BIO = "athlete_bio"
 RESULTS = "athlete_event_results"
@@ -14,25 +20,47 @@ LANDING = "landing_csv"
 HISTORY = "aggregated_history"
 DOCUMENTS = "documents"
 
+# Columns each table must have for the jobs that read it.
+REQUIRED = {
+    BIO: ("athlete_id", "name", "sex", "born", "height", "weight", "country_noc"),
+    RESULTS: RESULT_FIELDS,
+    MESSAGES: ("partition", "offset", "timestamp", "value"),
+    LANDING: ("path", "line_no", "line"),
+    HISTORY: ("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp"),
+    DOCUMENTS: ("doc_id",),
+}
+
+
+def require_columns(df: DataFrame, name: str) -> DataFrame:
+    """Return ``df`` unchanged, or raise if it lacks a column the jobs need."""
+    missing = [c for c in REQUIRED.get(name, ()) if c not in df.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks columns {missing}; it has {df.columns}")
+    return df
+
+
+def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return require_columns(read_table(spark, folder, name), name)
+
 
 def bio(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, BIO)
+    return _load(spark, folder, BIO)
 
 
 def results(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RESULTS)
+    return _load(spark, folder, RESULTS)
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LANDING)
+    return _load(spark, folder, LANDING)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, HISTORY)
+    return _load(spark, folder, HISTORY)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, DOCUMENTS)
+    return _load(spark, folder, DOCUMENTS)
 
 
 def results_topic(spark: SparkSession, folder: str) -> Topic:
@@ -41,4 +69,4 @@ def results_topic(spark: SparkSession, folder: str) -> Topic:
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return results_topic(spark, folder).read(spark)
+    return require_columns(results_topic(spark, folder).read(spark), MESSAGES)

@@ -19,3 +19,12 @@ def test_every_job_runs_on_the_smallest_tables(spark, sf001):
         df = job(spark, sf001)
         assert df.columns, name
         df.write.format("noop").mode("overwrite").save()
+
+
+def test_missing_columns_fail_early(spark):
+    import pytest
+
+    from podium.jobs.inputs import require_columns
+
+    with pytest.raises(ValueError, match="weight"):
+        require_columns(spark.createDataFrame([(1,)], "athlete_id long"), "athlete_bio")
