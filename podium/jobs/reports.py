@@ -221,3 +221,8 @@ def medalist_height_gap(spark: SparkSession, folder: str) -> DataFrame:
 def sex_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct sex spelling with its bio rows and athletes, and its value under each report's rule."""
     return profiles.sex_value_profile(inputs.bio(spark, folder))
+
+
+def athlete_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per athlete id of the bio table: identity, usable measures and result counts."""
+    return physique.athlete_profile(inputs.results(spark, folder), inputs.bio(spark, folder))

@@ -58,6 +58,52 @@ def medalist_height_gap(results: DataFrame, bio: DataFrame) -> DataFrame:
     return wide.withColumn("gap", F.col("medalist_height") - F.col("other_height"))
 
 
+def athlete_profile(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """One row per athlete id of the bio table: identity, usable measures and result counts.
+
+    Text fields take the smallest value among the athlete's bio rows, so the
+    choice is stable when rows conflict; ``height`` and ``weight`` average
+    the athlete's plausible values.  Both tables are reduced to one row per
+    athlete before the single join.
+    """
+    measures = _measures(bio)
+    people = (
+        bio.where(F.col("athlete_id").isNotNull())
+        .groupBy("athlete_id")
+        .agg(
+            F.min("name").alias("name"),
+            F.min("sex").alias("sex"),
+            F.min("country_noc").alias("country_noc"),
+            F.count(F.lit(1)).alias("bio_rows"),
+        )
+    )
+    body = measures.where(F.col("athlete_id").isNotNull()).groupBy("athlete_id").agg(
+        F.avg("height").alias("height"), F.avg("weight").alias("weight")
+    )
+    kind = medal_kind(F.col("medal"))
+    careers = (
+        results.where(F.col("athlete_id").isNotNull())
+        .groupBy("athlete_id")
+        .agg(
+            F.count(F.lit(1)).alias("result_rows"),
+            F.countDistinct("sport").alias("sports"),
+            F.countDistinct("edition_id").alias("editions"),
+            F.countDistinct(F.when(kind.isNotNull(), F.struct("result_id", kind))).alias("medals"),
+        )
+    )
+    joined = people.join(body, "athlete_id", "left").join(careers, "athlete_id", "left")
+    return joined.select(
+        "athlete_id",
+        "name",
+        "sex",
+        "country_noc",
+        "bio_rows",
+        "height",
+        "weight",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("result_rows", "sports", "editions", "medals")],
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 _MEASURES_SQL = """
@@ -90,3 +136,26 @@ SELECT sport, sex,
        avg(h) FILTER (WHERE medal) - avg(h) FILTER (WHERE NOT medal) AS gap
 FROM p GROUP BY sport, sex
 """
+
+ATHLETE_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT athlete_id, min(name) AS name, min(sex) AS sex, min(country_noc) AS country_noc, count(*) AS bio_rows
+  FROM athlete_bio WHERE athlete_id IS NOT NULL GROUP BY athlete_id
+), m AS (
+  SELECT athlete_id, avg(h) AS height, avg(w) AS weight FROM ({_MEASURES_SQL})
+  WHERE athlete_id IS NOT NULL GROUP BY athlete_id
+), k AS (
+  SELECT athlete_id, sport, edition_id, result_id,
+         CASE WHEN lower(trim(medal)) IN ('gold', 'silver', 'bronze') THEN lower(trim(medal)) END AS kind
+  FROM athlete_event_results WHERE athlete_id IS NOT NULL
+), c AS (
+  SELECT athlete_id, count(*) AS result_rows, count(DISTINCT sport) AS sports,
+         count(DISTINCT edition_id) AS editions,
+         count(DISTINCT CASE WHEN kind IS NOT NULL THEN coalesce(result_id::VARCHAR, '-') || '|' || kind END) AS medals
+  FROM k GROUP BY athlete_id
+)
+SELECT p.athlete_id, name, sex, country_noc, bio_rows, height, weight,
+       coalesce(result_rows, 0) AS result_rows, coalesce(sports, 0) AS sports,
+       coalesce(editions, 0) AS editions, coalesce(medals, 0) AS medals
+FROM p LEFT JOIN m ON p.athlete_id = m.athlete_id LEFT JOIN c ON p.athlete_id = c.athlete_id
+"""

@@ -54,6 +54,7 @@ CASES = {
     "bmi_by_sport_sex": (rj.bmi_by_sport_sex, physique.BMI_BY_SPORT_SEX_SQL),
     "medalist_height_gap": (rj.medalist_height_gap, physique.MEDALIST_HEIGHT_GAP_SQL),
     "sex_value_profile": (rj.sex_value_profile, profiles.SEX_VALUE_PROFILE_SQL),
+    "athlete_profile": (rj.athlete_profile, physique.ATHLETE_PROFILE_SQL),
 }
 
 STAMPED = {
