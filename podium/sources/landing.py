@@ -66,8 +66,13 @@ def field_count(line: Column) -> Column:
 
 
 def split_header(header: str) -> list[str]:
-    """Column names of a header line (one short line, parsed on the driver)."""
+    """Column names of a header line (one short line, parsed on the driver).
+
+    A leading byte-order mark, as some exporters write, is not part of the
+    first name.
+    """
     text = header[:-1] if header.endswith("\r") else header
+    text = text.removeprefix("\ufeff")
     return next(csv.reader([text], delimiter=",", quotechar='"', escapechar="\\"))
 
 
