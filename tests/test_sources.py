@@ -196,5 +196,5 @@ def test_topic_over_a_folder_or_a_single_file(spark, sf001):
 def test_header_byte_order_mark_is_dropped():
     from podium.sources.landing import split_header
 
-    assert split_header("﻿athlete_id,name\r") == ["athlete_id", "name"]
+    assert split_header("\ufeffathlete_id,name\r") == ["athlete_id", "name"]
     assert split_header('a,"b,c"') == ["a", "b,c"]
