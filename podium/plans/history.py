@@ -108,11 +108,12 @@ def later_than(history: DataFrame, at: datetime) -> datetime:
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 
 HISTORY_DEDUP_SQL = """
-SELECT DISTINCT sport, medal, sex, country_noc, avg_height, avg_weight, "timestamp" FROM aggregated_history
+SELECT DISTINCT sport, medal, sex, country_noc, avg_height, avg_weight, CAST("timestamp" AS TIMESTAMP) AS "timestamp"
+FROM aggregated_history
 """
 
 HISTORY_LATEST_SNAPSHOT_SQL = """
-SELECT sport, medal, sex, country_noc, avg_height, avg_weight, "timestamp" FROM (
+SELECT sport, medal, sex, country_noc, avg_height, avg_weight, CAST("timestamp" AS TIMESTAMP) AS "timestamp" FROM (
   SELECT *, row_number() OVER (
     PARTITION BY sport, medal, sex, country_noc
     ORDER BY "timestamp" DESC, avg_height DESC NULLS LAST, avg_weight DESC NULLS LAST) AS rn
@@ -130,7 +131,8 @@ WITH r AS (
     SELECT DISTINCT "timestamp", sport, medal, sex, country_noc FROM aggregated_history
   ) GROUP BY "timestamp"
 )
-SELECT r."timestamp", rows, groups, rows > groups AS repeated, null_heights, null_weights
+SELECT CAST(r."timestamp" AS TIMESTAMP) AS "timestamp", rows, groups, rows > groups AS repeated, null_heights,
+       null_weights
 FROM r JOIN g ON r."timestamp" = g."timestamp"
 """
 
@@ -141,7 +143,7 @@ p AS (
   FROM d GROUP BY sport, medal, sex, country_noc, "timestamp"
 ), l AS (
   SELECT sport, medal, sex, country_noc,
-         lag("timestamp") OVER win AS prev_timestamp, "timestamp",
+         CAST(lag("timestamp") OVER win AS TIMESTAMP) AS prev_timestamp, CAST("timestamp" AS TIMESTAMP) AS "timestamp",
          h - lag(h) OVER win AS delta_height, w - lag(w) OVER win AS delta_weight
   FROM p WINDOW win AS (PARTITION BY sport, medal, sex, country_noc ORDER BY "timestamp")
 )
