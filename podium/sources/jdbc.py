@@ -63,8 +63,9 @@ def jdbc_scan(
 ) -> DataFrame:
     """Read a whole table, split by ranges of ``partition_column`` when given.
 
-    Without ``bounds`` the column's minimum and maximum are fetched first
-    with one pushed-down aggregate query.
+    Without ``bounds`` the column's minimum and maximum are fetched first;
+    with aggregate pushdown the database computes them, so no id column is
+    pulled into Spark for it.
     """
     reader = spark.read.format("jdbc").options(**source.options())
     if partition_column and num_partitions > 1:
@@ -72,6 +73,7 @@ def jdbc_scan(
             row = (
                 spark.read.format("jdbc")
                 .options(**source.options())
+                .option("pushDownAggregate", "true")
                 .load()
                 .agg(F.min(partition_column), F.max(partition_column))
                 .first()
