@@ -52,3 +52,17 @@ def test_decode_reads_values_as_text(messages):
     assert by_offset[2].sport == '{"x":[1,2]}'
     assert by_offset[4].medal is None
     assert by_offset[9].athlete_id is None and by_offset[9].edition_id == "3.0" and by_offset[9].isTeamSport == "True"
+
+
+def test_lateness_is_the_same_for_any_block_size(spark, sf001):
+    import os
+
+    from tests.oracle import _key, _norm
+
+    messages = spark.read.parquet(os.path.join(sf001, "result_messages.parquet"))
+
+    def rows(bits):
+        report = topic_quality.topic_lateness_report(messages, block_bits=bits)
+        return sorted((tuple(_norm(v, 9) for v in r) for r in report.collect()), key=_key)
+
+    assert rows(2) == rows(20)
