@@ -94,3 +94,29 @@ def test_replaying_facts_leaves_averages_unchanged(spark, bio, results):
     for key in once:
         for a, c in zip(once[key], twice[key]):
             assert brute.close(a, c, rel=1e-12) or (a is not None and c is not None and math.isclose(a, c))
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.integers(150, 160).map(float), st.integers(1, 5)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_weighted_quantiles_match_expanded_values(spark, rows):
+    from podium.operators.aggregates import weighted_quantiles
+
+    df = spark.createDataFrame(rows, "g string, v double, w long")
+    got = {r.g: r for r in weighted_quantiles(df, ["g"], "v", "w", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).collect()}
+    groups = {}
+    for g, v, w in rows:
+        groups.setdefault(g, []).extend([v] * w)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[g].n == n
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            rank = max(1, math.ceil(q * n))
+            assert getattr(got[g], name) == values[rank - 1]
