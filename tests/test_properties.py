@@ -120,3 +120,19 @@ def test_weighted_quantiles_match_expanded_values(spark, rows):
         for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
             rank = max(1, math.ceil(q * n))
             assert getattr(got[g], name) == values[rank - 1]
+
+
+@SETTINGS
+@given(
+    st.lists(st.one_of(st.none(), st.sampled_from([1, 1, 1, 1, 2, 3])), min_size=1, max_size=40),
+    st.lists(st.tuples(st.sampled_from([1, 2, 4]), st.sampled_from(["x", "y"])), max_size=6),
+    st.integers(1, 8),
+)
+def test_salted_join_equals_plain_join(spark, fact_keys, dim_rows, salts):
+    from podium.operators.joins import salted_join
+
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate(fact_keys)], "k int, v int")
+    dims = spark.createDataFrame(dim_rows, "k int, d string")
+    plain = sorted(tuple(r) for r in facts.join(dims, "k").select("k", "v", "d").collect())
+    salted = salted_join(facts, dims, "k", salts=salts, share=0.2).select("k", "v", "d").collect()
+    assert sorted(tuple(r) for r in salted) == plain
