@@ -30,7 +30,7 @@ from podium.operators.aggregates import (
     pair_group_means,
 )
 from podium.operators.columns import map_string_columns
-from podium.sources.landing import parse_landed, read_csv_files
+from podium.sources.landing import parse_landed, read_csv_files, without_cr
 from podium.sources.tables import overwrite_parquet, read_layer
 
 log = logging.getLogger(__name__)
@@ -184,7 +184,7 @@ def stage_counts(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame
             F.lit(stage).alias("stage"), F.lit(kind).alias("kind"), "rows"
         )
 
-    data_lines = lines.where((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
+    data_lines = lines.where((F.col("line_no") > 1) & (without_cr(F.col("line")) != ""))
     parts = []
     for table in (BIO, RESULTS):
         parts.append(count(data_lines.where(F.col("path").startswith(f"landing/{table}/")), "landing", table))

@@ -53,8 +53,8 @@ def kind_of(path: Column, root: str = "landing") -> Column:
 
 
 def without_cr(line: Column) -> Column:
-    """A line without its trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    """A line without its trailing carriage return (only the last character, if it is one)."""
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def field_count(line: Column) -> Column:

@@ -136,3 +136,30 @@ def test_salted_join_equals_plain_join(spark, fact_keys, dim_rows, salts):
     plain = sorted(tuple(r) for r in facts.join(dims, "k").select("k", "v", "d").collect())
     salted = salted_join(facts, dims, "k", salts=salts, share=0.2).select("k", "v", "d").collect()
     assert sorted(tuple(r) for r in salted) == plain
+
+
+def _toggle_fields(line):
+    text = line[:-1] if line.endswith("\r") else line
+    if text == "":
+        return 0
+    inside, fields = False, 1
+    for ch in text:
+        if ch == '"':
+            inside = not inside
+        elif ch == "," and not inside:
+            fields += 1
+    return fields
+
+
+# Lines starting with "a" also end in two carriage returns, of which only the last is dropped.
+csv_lines = st.text(alphabet='ab,"\r ', max_size=15).map(lambda t: t + "\r\r" if t.startswith("a") else t)
+
+
+@SETTINGS
+@given(st.lists(csv_lines, min_size=1, max_size=30))
+def test_field_count_matches_quote_toggling(spark, lines):
+    from podium.sources.landing import field_count
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(field_count(F.col("line"))).collect()]
+    assert got == [_toggle_fields(x) for x in lines]
