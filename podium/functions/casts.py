@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # A number under the lenient rule, padded by optional white space: an
 # optionally signed decimal with optional fraction and exponent, or one of
 # the special spellings nan, inf and infinity in any case.
-NUMBER_PATTERN = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*\z"
 # A whole number with optional sign, padded by optional white space.
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def numeric_text(col: Column) -> Column:

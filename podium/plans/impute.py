@@ -38,8 +38,8 @@ def usable_weight(weight: Column) -> tuple[Column, Column]:
     parts = F.split(text, r"\s*[-,]\s*")
     low = F.element_at(parts, 1).try_cast("double")
     high = F.element_at(parts, 2).try_cast("double")
-    is_range = text.rlike(f"^{NUMBER}-{NUMBER}$")
-    is_list = text.rlike(f"^{NUMBER}(\\s*,\\s*{NUMBER})+$")
+    is_range = text.rlike(f"^{NUMBER}-{NUMBER}\\z")
+    is_list = text.rlike(f"^{NUMBER}(\\s*,\\s*{NUMBER})+\\z")
     list_values = F.transform(F.split(text, r"\s*,\s*"), lambda v: v.try_cast("double"))
     list_mean = F.aggregate(list_values, F.lit(0.0), lambda acc, v: acc + v) / F.size(list_values)
     value = (

@@ -20,15 +20,15 @@ from podium.operators.columns import filter_required, map_string_columns
 log = logging.getLogger(__name__)
 
 # Text with only Unicode white space, or nothing.
-BLANK_PATTERN = r"(?U)^\s*$"
+BLANK_PATTERN = r"(?U)^\s*\z"
 # A plain decimal number, optional sign and fraction, after trimming.
-PLAIN_NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+PLAIN_NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 # Weight text forms, checked in order on the trimmed value.
 NUMBER = r"[0-9]+(\.[0-9]+)?"
 WEIGHT_FORMS = (
-    ("number", f"^{NUMBER}$"),
-    ("range", f"^{NUMBER}-{NUMBER}$"),
-    ("list", f"^{NUMBER}(\\s*,\\s*{NUMBER})+$"),
+    ("number", f"^{NUMBER}\\z"),
+    ("range", f"^{NUMBER}-{NUMBER}\\z"),
+    ("list", f"^{NUMBER}(\\s*,\\s*{NUMBER})+\\z"),
 )
 
 

@@ -35,9 +35,9 @@ CSV_OPTIONS = {
 }
 
 # Value patterns of the inference rule.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
-BOOLEAN_PATTERN = r"(?i)^(true|false)$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+BOOLEAN_PATTERN = r"(?i)^(true|false)\z"
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def without_cr(line: Column) -> Column:
 def field_count(line: Column) -> Column:
     """Fields of a CSV line, splitting on commas outside ``"`` quotes; 0 when empty."""
     text = without_cr(line)
-    unquoted = F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), '"[^"]*$', "")
+    unquoted = F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), '"[^"]*\\z', "")
     commas = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", ""))
     return F.when(text == "", F.lit(0)).otherwise(commas + 1).cast("int")
 

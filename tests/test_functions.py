@@ -101,3 +101,12 @@ def test_json_decode_reads_numbers_as_text_and_bad_payloads_as_nulls(spark):
     out = df.select(decode_results(F.col("v"), fields).alias("m")).select("m.*").collect()
     assert [tuple(r) for r in out] == [("1", "true")] + [(None, None)] * 5
     assert result_fields_schema(fields).simpleString() == f"struct<{schema.replace(' string', ':string').replace(', ', ',')}>"
+
+
+def test_patterns_anchor_at_the_true_end(spark):
+    # Made-up values ending in a line terminator after the number or word.
+    assert _one(spark, lenient_double, ["70 ", "70\n"]) == [None, 70.0]
+    from podium.sources.landing import infer_types
+
+    df = spark.createDataFrame([("true ",), ("false",)], "flag string")
+    assert [c.type for c in infer_types(df)] == ["string"]
