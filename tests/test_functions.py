@@ -104,8 +104,9 @@ def test_json_decode_reads_numbers_as_text_and_bad_payloads_as_nulls(spark):
 
 
 def test_patterns_anchor_at_the_true_end(spark):
-    # Made-up values ending in a line terminator after the number or word.
-    assert _one(spark, lenient_double, ["70 ", "70\n"]) == [None, 70.0]
+    # Made-up values: a number followed by a Unicode line separator is not a number
+    # (a pattern ending in $ would accept it); ASCII white space around a number is.
+    assert _one(spark, lenient_double, ["70\u2028", "70\n"]) == [None, 70.0]
     from podium.sources.landing import infer_types
 
     df = spark.createDataFrame([("true ",), ("false",)], "flag string")
