@@ -109,5 +109,5 @@ def test_patterns_anchor_at_the_true_end(spark):
     assert _one(spark, lenient_double, ["70\u2028", "70\n"]) == [None, 70.0]
     from podium.sources.landing import infer_types
 
-    df = spark.createDataFrame([("true ",), ("false",)], "flag string")
+    df = spark.createDataFrame([("true\u2028",), ("false",)], "flag string")
     assert [c.type for c in infer_types(df)] == ["string"]
