@@ -128,3 +128,36 @@ def weighted_quantiles(
         reached = F.col("_cum") >= F.lit(q) * F.col("_total")
         aggs.append(F.min(F.when(reached, F.col(value))).cast("double").alias(name))
     return running.groupBy(*groups).agg(*aggs)
+
+
+def grouped_distinct_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    base_aggs: Sequence[Column],
+    counted: dict[str, Column],
+) -> DataFrame:
+    """Per group: ``base_aggs`` plus the number of distinct non-NULL values of each counted column.
+
+    One aggregate holding several ``countDistinct`` is planned by copying
+    every row once per counted column before the shuffle.  Here each count
+    is its own pass, partially aggregated on (group, value), and the small
+    per-group results are joined back on the group keys, NULL keys equal.
+    Groups without a value count 0.
+    """
+    result = df.groupBy(*keys).agg(*base_aggs)
+    for i, (name, column) in enumerate(counted.items()):
+        renamed = [F.col(k).alias(f"_k{i}_{j}") for j, k in enumerate(keys)]
+        values = (
+            df.select(*renamed, column.alias("_v"))
+            .where(F.col("_v").isNotNull())
+            .distinct()
+            .groupBy(*[f"_k{i}_{j}" for j in range(len(keys))])
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+        condition = None
+        for j, k in enumerate(keys):
+            match = result[k].eqNullSafe(values[f"_k{i}_{j}"])
+            condition = match if condition is None else condition & match
+        result = result.join(values, condition, "left").drop(*[f"_k{i}_{j}" for j in range(len(keys))])
+        result = result.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+    return result

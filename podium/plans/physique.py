@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.casts import lenient_double
-from podium.operators.aggregates import mean_of, pair_group_means
+from podium.operators.aggregates import grouped_distinct_counts, mean_of, pair_group_means
 from podium.plans.results import medal_kind
 
 
@@ -81,15 +81,15 @@ def athlete_profile(results: DataFrame, bio: DataFrame) -> DataFrame:
         F.avg("height").alias("height"), F.avg("weight").alias("weight")
     )
     kind = medal_kind(F.col("medal"))
-    careers = (
-        results.where(F.col("athlete_id").isNotNull())
-        .groupBy("athlete_id")
-        .agg(
-            F.count(F.lit(1)).alias("result_rows"),
-            F.countDistinct("sport").alias("sports"),
-            F.countDistinct("edition_id").alias("editions"),
-            F.countDistinct(F.when(kind.isNotNull(), F.struct("result_id", kind))).alias("medals"),
-        )
+    careers = grouped_distinct_counts(
+        results.where(F.col("athlete_id").isNotNull()),
+        ["athlete_id"],
+        [F.count(F.lit(1)).alias("result_rows")],
+        {
+            "sports": F.col("sport"),
+            "editions": F.col("edition_id"),
+            "medals": F.when(kind.isNotNull(), F.struct("result_id", kind)),
+        },
     )
     joined = people.join(body, "athlete_id", "left").join(careers, "athlete_id", "left")
     return joined.select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from podium.operators.aggregates import row_copies
+from podium.operators.aggregates import grouped_distinct_counts, row_copies
 
 MEDAL_KINDS = ("gold", "silver", "bronze")
 
@@ -53,23 +53,22 @@ def athlete_medal_totals(results: DataFrame) -> DataFrame:
 
 def edition_participation(results: DataFrame) -> DataFrame:
     """Entries, distinct athletes and events per edition and country."""
-    return results.groupBy("edition_id", "country_noc").agg(
-        F.min("edition").alias("edition"),
-        F.count(F.lit(1)).alias("entries"),
-        F.countDistinct("athlete_id").alias("athletes"),
-        F.countDistinct("result_id").alias("events"),
+    return grouped_distinct_counts(
+        results,
+        ["edition_id", "country_noc"],
+        [F.min("edition").alias("edition"), F.count(F.lit(1)).alias("entries")],
+        {"athletes": F.col("athlete_id"), "events": F.col("result_id")},
     ).select("edition_id", "country_noc", "edition", "entries", "athletes", "events")
 
 
 def event_entry_counts(results: DataFrame) -> DataFrame:
     """Entrants, athletes and countries of each event result."""
-    return results.groupBy("result_id").agg(
-        F.min("sport").alias("sport"),
-        F.count(F.lit(1)).alias("entries"),
-        F.countDistinct("athlete_id").alias("athletes"),
-        F.countDistinct("country_noc").alias("countries"),
-        F.max("isTeamSport").alias("team"),
-    )
+    return grouped_distinct_counts(
+        results,
+        ["result_id"],
+        [F.min("sport").alias("sport"), F.count(F.lit(1)).alias("entries"), F.max("isTeamSport").alias("team")],
+        {"athletes": F.col("athlete_id"), "countries": F.col("country_noc")},
+    ).select("result_id", "sport", "entries", "athletes", "countries", "team")
 
 
 def team_sport_share(results: DataFrame) -> DataFrame:
@@ -87,17 +86,20 @@ def team_sport_share(results: DataFrame) -> DataFrame:
 
 def multi_sport_athletes(results: DataFrame) -> DataFrame:
     """Athletes with results in at least two sports."""
+    rows = results.where(F.col("athlete_id").isNotNull() & F.col("sport").isNotNull())
     return (
-        results.where(F.col("athlete_id").isNotNull() & F.col("sport").isNotNull())
-        .groupBy("athlete_id")
-        .agg(
-            F.countDistinct("sport").alias("sports"),
-            F.count(F.lit(1)).alias("entries"),
-            F.countDistinct("edition_id").alias("editions"),
-            F.min("edition_id").alias("first_edition_id"),
-            F.max("edition_id").alias("last_edition_id"),
+        grouped_distinct_counts(
+            rows,
+            ["athlete_id"],
+            [
+                F.count(F.lit(1)).alias("entries"),
+                F.min("edition_id").alias("first_edition_id"),
+                F.max("edition_id").alias("last_edition_id"),
+            ],
+            {"sports": F.col("sport"), "editions": F.col("edition_id")},
         )
         .where(F.col("sports") >= 2)
+        .select("athlete_id", "sports", "entries", "editions", "first_edition_id", "last_edition_id")
     )
 
 

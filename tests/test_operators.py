@@ -86,3 +86,24 @@ def test_skew_safe_join_takes_either_path(spark):
     for limit in (1, 10):
         got = sorted(tuple(r) for r in skew_safe_join(facts, dims, "k", row_limit=limit).select("k", "v", "d").collect())
         assert got == plain
+
+
+def test_grouped_distinct_counts_match_count_distinct(spark):
+    from podium.operators.aggregates import grouped_distinct_counts
+
+    # Made-up rows with NULL group keys, NULL values and repeats.
+    df = spark.createDataFrame(
+        [(None, 1, "a"), (None, 1, "a"), (None, None, "b"), ("x", 2, None), ("x", 3, None), ("y", None, None)],
+        "g string, a int, b string",
+    )
+    got = {
+        r.g: (r.n, r.a_count, r.b_count)
+        for r in grouped_distinct_counts(df, ["g"], [F.count(F.lit(1)).alias("n")], {"a_count": F.col("a"), "b_count": F.col("b")}).collect()
+    }
+    expected = {
+        r.g: (r.n, r.a_count, r.b_count)
+        for r in df.groupBy("g").agg(
+            F.count(F.lit(1)).alias("n"), F.countDistinct("a").alias("a_count"), F.countDistinct("b").alias("b_count")
+        ).collect()
+    }
+    assert got == expected
