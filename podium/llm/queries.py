@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontaminate, mixing, quality, simhash, token_counts, token_files, topk
+from podium.llm import decontaminate, katz, mixing, passages, quality, simhash, token_counts, token_files, topk
 from podium.session import run_dir
 from podium.sources.tables import read_table
 
@@ -73,3 +74,18 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_path(), path)
     return token_files.read_token_files(spark, path)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are removed."""
+    return passages.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def in_training_fold(doc_id: int) -> bool:
+    """Whether the language model learns from a document: all folds but fold 1."""
+    return zlib.crc32(str(doc_id).encode()) % 5 != 1
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, from a model that has not seen fold 1."""
+    return katz.katz_scores(read_table(spark, folder, "documents"), in_training_fold)
