@@ -46,7 +46,7 @@ def unpack_arrays(payload: bytes) -> list[np.ndarray]:
     return out
 
 
-def chunked(documents: DataFrame) -> DataFrame:
+def chunked(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(chunk, docs) rows holding ids and whole texts as UTF-8; rows without ``doc_id`` are left out."""
 
     def pack(batches):
@@ -61,7 +61,7 @@ def chunked(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 raw = text.encode("utf-8")
-                if ids and size + len(raw) > CHUNK_BYTES:
+                if ids and size + len(raw) > chunk_bytes:
                     yield row()
                     number, ids, texts, size = number + 1, [], [], 0
                 ids.append(doc)

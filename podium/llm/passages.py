@@ -24,6 +24,8 @@ LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR + 1
 PLACE_BITS = np.uint64(32)
+# Finding anchors takes about 60 bytes of memory per byte of a chunk.
+CHUNK_BYTES = 3 << 20
 
 
 class Anchors:
@@ -145,7 +147,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     repeats within one document stay.  Rows that share an id are no earlier than
     each other; rows without an id are left out.
     """
-    chunks = chunked(documents)
+    chunks = chunked(documents, CHUNK_BYTES)
     buckets = bucket_count(chunks)
 
     def read(row):
