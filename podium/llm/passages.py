@@ -24,8 +24,9 @@ LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR + 1
 PLACE_BITS = np.uint64(32)
-# Finding anchors takes about 60 bytes of memory per byte of a chunk.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 4 << 20
+# Anchors are found in pieces, as that takes about 60 bytes of memory per byte.
+PIECE_BYTES = 1 << 19
 
 
 class Anchors:
@@ -36,36 +37,39 @@ class Anchors:
     """
 
     def __init__(self, sizes: np.ndarray, text: np.ndarray):
-        empty = np.empty(0, np.int64)
-        self.first = self.count = self.doc = self.offset = empty
-        self.hash = np.empty(0, np.uint64)
-        if len(text) < LENGTH:
-            return
-        words = byte_words(text)
-        mixed = (words[:-8] ^ (words[:-8] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[8:]
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> np.uint64(32)))[: len(text) - ANCHOR + 1]
-        # The last of equal hashes has the smallest key.
-        places = np.arange(len(mixed), dtype=np.uint64)
-        low = (mixed >> PLACE_BITS << PLACE_BITS) | (np.uint64(0xFFFFFFFF) - places)
-        width = 1
-        while width * 2 <= REACH:
-            low = np.minimum(low[:-width], low[width:])
-            width *= 2
-        low = np.minimum(low[: len(text) - LENGTH + 1], low[REACH - width :][: len(text) - LENGTH + 1])
-        place = (np.uint64(0xFFFFFFFF) - (low & np.uint64(0xFFFFFFFF))).astype(np.int64)
         ends = np.cumsum(sizes)
-        whole = np.ones(len(place) + LENGTH, bool)
-        for back in range(1, LENGTH):  # strings that would run into the next document
-            whole[np.maximum(ends - back, 0)] = False
-        starts = np.flatnonzero(whole[: len(place)])
-        place = place[starts]
-        begins = np.flatnonzero(np.diff(place, prepend=-1))
-        self.first = starts[begins]
-        self.count = np.diff(begins, append=len(starts))
-        self.doc = np.searchsorted(ends, self.first, "right")
-        self.offset = place[begins] - self.first
-        self.hash = mixed[place[begins]]
+        found = [[np.empty(0, np.int64)] * 4 + [np.empty(0, np.uint64)]]
+        for at in range(0, len(text) - LENGTH + 1, PIECE_BYTES):
+            found.append(anchor_runs(text[at : at + PIECE_BYTES + LENGTH - 1], at, ends))
+        self.first, self.count, self.doc, self.offset, self.hash = map(np.concatenate, zip(*found))
+
+
+def anchor_runs(text: np.ndarray, at: int, ends: np.ndarray) -> list[np.ndarray]:
+    """The runs of a piece of text that begins at ``at``, where documents end at ``ends``."""
+    words = byte_words(text)
+    mixed = (words[:-8] ^ (words[:-8] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[8:]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(32)))[: len(text) - ANCHOR + 1]
+    # The last of equal hashes has the smallest key.
+    places = np.arange(len(mixed), dtype=np.uint64)
+    low = (mixed >> PLACE_BITS << PLACE_BITS) | (np.uint64(0xFFFFFFFF) - places)
+    width, strings = 1, len(text) - LENGTH + 1
+    while width * 2 <= REACH:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    low = np.minimum(low[:strings], low[REACH - width :][:strings])
+    place = (np.uint64(0xFFFFFFFF) - (low & np.uint64(0xFFFFFFFF))).astype(np.int64)
+    whole = np.ones(strings, bool)
+    near = ends[np.searchsorted(ends, at, "right") : np.searchsorted(ends, at + len(text), "left")] - at
+    for back in range(1, LENGTH):  # strings that would run into the next document
+        cut = near - back
+        whole[cut[(cut >= 0) & (cut < strings)]] = False
+    starts = np.flatnonzero(whole)
+    place = place[starts]
+    begins = np.flatnonzero(np.diff(place, prepend=-1))
+    first = starts[begins]
+    doc = np.searchsorted(ends, first + at, "right")
+    return [first + at, np.diff(begins, append=len(starts)), doc, place[begins] - first, mixed[place[begins]]]
 
 
 def several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from podium.llm import chunks
+from podium.llm import chunks, passages
 from podium.llm.passages import remove_repeats
 from podium.llm.suffixes import sort_positions
 
@@ -34,7 +34,18 @@ def check(spark, texts):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
-def test_passages_equal_brute_force(spark, monkeypatch):
+def test_pieces_of_a_text_have_the_anchors_of_the_whole(monkeypatch):
+    rng = random.Random(9)
+    text = np.frombuffer("".join(rng.choices("abcd", k=4000)).encode(), np.uint8)
+    sizes = np.array([0, 700, 49, 50, 1, 0, 1200, 2000, 0])
+    starts = lambda a: [(f + i, f + o, h) for f, c, o, h in zip(a.first, a.count, a.offset, a.hash) for i in range(c)]
+    want = starts(passages.Anchors(sizes, text))
+    assert len(want) == sum(max(0, n - 49) for n in sizes)
+    monkeypatch.setattr(passages, "PIECE_BYTES", 128)
+    assert starts(passages.Anchors(sizes, text)) == want
+
+
+def test_passages_equal_brute_force(spark):
     rng = random.Random(3)
     piece = lambda n, letters="abcdefghij é": "".join(rng.choices(letters, k=n))
     shared = [piece(n) for n in (49, 50, 51, 80, 300)]
