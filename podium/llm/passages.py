@@ -69,7 +69,9 @@ def anchor_runs(text: np.ndarray, at: int, ends: np.ndarray) -> list[np.ndarray]
     begins = np.flatnonzero(np.diff(place, prepend=-1))
     first = starts[begins]
     doc = np.searchsorted(ends, first + at, "right")
-    return [first + at, np.diff(begins, append=len(starts)), doc, place[begins] - first, mixed[place[begins]]]
+    # Anchors have small hashes; spread them over the whole range again.
+    spread = mixed[place[begins]] * np.uint64(0x94D049BB133111EB)
+    return [first + at, np.diff(begins, append=len(starts)), doc, place[begins] - first, spread]
 
 
 def several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
