@@ -44,9 +44,23 @@ def encode_row_json(df: DataFrame, alias: str = "value") -> DataFrame:
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(alias))
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def single_object(text: Column, kind: str) -> Column:
+    """The text as ``kind`` if it is exactly one JSON object, else NULL.
+
+    A parser stops at the end of the first value it reads.  Inside brackets
+    the whole text has to parse, and more than one value shows.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT_JSON)
+    only = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
 def decode_results(text: Column, fields: tuple[str, ...] = RESULT_FIELDS) -> Column:
     """Parse message text into a struct of nullable strings.
 
     Pass only the fields a job uses to parse less of each message.
     """
-    return F.from_json(text, result_fields_schema(fields), {"mode": "PERMISSIVE"})
+    return single_object(text, result_fields_schema(fields).simpleString())

@@ -13,7 +13,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -28,13 +28,22 @@ def hot_keys(facts: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    limit = max(1, int(1 / share))
-    return (
-        counts.where(F.col(key).isNotNull() & (F.col("_rows") >= F.lit(share) * total))
-        .orderBy(F.col("_rows").desc())
-        .limit(limit)
-        .select(key)
-    )
+    return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= F.lit(share) * total)).select(key)
+
+
+def copied_dims(dims: DataFrame, hot: DataFrame, key: str, salts: int = 32) -> DataFrame:
+    """Dimension rows with their salt; rows of hot keys are copied to every salt."""
+    marked = dims.join(F.broadcast(hot.withColumn(HOT, F.lit(True))), key, "left")
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    return marked.withColumn(SALT, F.explode(F.when(F.col(HOT), every_salt).otherwise(F.array(F.lit(0))))).drop(HOT)
+
+
+def salted_facts(facts: DataFrame, hot: DataFrame, key: str, spread: Column, salts: int = 32) -> DataFrame:
+    """Fact rows with their salt: that of ``spread`` (a whole number) for hot keys, else 0."""
+    marked = facts.join(F.broadcast(hot.withColumn(HOT, F.lit(True))), key, "left")
+    return marked.withColumn(
+        SALT, F.when(F.col(HOT), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop(HOT)
 
 
 def salted_join(
@@ -46,42 +55,10 @@ def salted_join(
 ) -> DataFrame:
     """Inner join on ``key`` with hot keys split over ``salts`` tasks.
 
-    The result equals ``facts.join(dims, key, "inner")``.
-    """
-    hot = F.broadcast(hot_keys(facts, key, share).withColumn(HOT, F.lit(True)))
-    salted_facts = facts.join(hot, key, "left").withColumn(
-        SALT,
-        F.when(F.col(HOT), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
-    )
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    copied_dims = dims.join(hot, key, "left").withColumn(
-        SALT, F.explode(F.when(F.col(HOT), every_salt).otherwise(F.array(F.lit(0))))
-    )
-    return salted_facts.join(copied_dims.drop(HOT), [key, SALT], "inner").drop(SALT, HOT)
-
-
-# Largest dimension, in rows, that a join broadcasts to every executor.  The
-# dimensions joined here are a few narrow columns per athlete (about 60 bytes
-# a row), so this caps a broadcast near 30 MB.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``row_limit`` rows (counting stops just past the limit)."""
-    return df.limit(row_limit + 1).count() <= row_limit
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a table for broadcast when it has at most ``row_limit`` rows."""
-    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
-
-
-def skew_safe_join(facts: DataFrame, dims: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner join that no hot key can unbalance.
-
-    A dimension under ``row_limit`` rows is broadcast, so every fact row is
-    joined where it lies; a larger one goes through :func:`salted_join`.
+    The result equals ``facts.join(dims, key, "inner")``.  Streams find their
+    hot keys once at the start and join :func:`salted_facts` to
+    :func:`copied_dims` themselves.
     """
-    if fits_broadcast(dims, row_limit):
-        return facts.join(F.broadcast(dims), key, "inner")
-    return salted_join(facts, dims, key)
+    hot = hot_keys(facts, key, share)
+    spread = salted_facts(facts, hot, key, F.monotonically_increasing_id(), salts)
+    return spread.join(copied_dims(dims, hot, key, salts), [key, SALT], "inner").drop(SALT)

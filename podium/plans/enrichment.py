@@ -29,7 +29,7 @@ from podium.functions.nulls import nan_to_null, sentinel_to_null
 from podium.functions.time import as_of_literal
 from podium.operators.aggregates import mean_of, observe_rows, pair_group_means
 from podium.operators.columns import filter_required
-from podium.operators.joins import skew_safe_join
+from podium.operators.joins import salted_join
 from podium.sources.jdbc import AppendTable
 from podium.sources.tables import stage
 from podium.sources.topics import Topic
@@ -82,11 +82,11 @@ def result_facts(results: DataFrame) -> DataFrame:
     )
 
 
-def message_facts(messages: DataFrame) -> DataFrame:
+def message_facts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded messages as join facts; only the four fields used are parsed."""
-    decoded = decode_messages(messages, ("country_noc", "sport", "athlete_id", "medal"))
+    decoded = decode_messages(messages, ("country_noc", "sport", "athlete_id", "medal"), keep)
     return decoded.select(
-        integer_literal(F.col("athlete_id")).alias("athlete_id"), "sport", "medal", "country_noc"
+        integer_literal(F.col("athlete_id")).alias("athlete_id"), "sport", "medal", "country_noc", *keep
     )
 
 
@@ -183,39 +183,42 @@ def group_avg_per_athlete(results: DataFrame, bio: DataFrame) -> DataFrame:
     )
 
 
-def enriched_pairs(messages: DataFrame, bio: DataFrame, balance_hot_athletes: bool = True) -> DataFrame:
-    """Decoded messages joined to valid bio rows, one row per matching pair.
-
-    The pairs are the output, so nothing can be aggregated away first.  A
-    bio side under a checked row count is broadcast; a larger one is joined
-    with athletes that hold a large share of the messages spread over many
-    tasks (a salted join).  Streaming callers pass
-    ``balance_hot_athletes=False`` and broadcast the static side themselves.
-    """
-    decoded = decode_messages(messages, ("country_noc", "sport", "athlete_id", "medal"))
-    facts = decoded.select(
+def pair_facts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded messages with an athlete id, ready to be joined to bio rows."""
+    decoded = decode_messages(messages, ("country_noc", "sport", "athlete_id", "medal"), keep)
+    return decoded.select(
         F.col("athlete_id").alias("athlete_id_text"),
         integer_literal(F.col("athlete_id")).alias("athlete_id"),
         "sport",
         "medal",
         "country_noc",
+        *keep,
     ).where(F.col("athlete_id").isNotNull())
-    dims = valid_bio(bio).select("athlete_id", "sex", "height", "weight")
-    if balance_hot_athletes:
-        joined = skew_safe_join(facts, dims, "athlete_id")
-    else:
-        joined = facts.join(dims, "athlete_id", "inner")
+
+
+def pair_dims(bio: DataFrame) -> DataFrame:
+    """Bio rows with both measures, as the enriched pairs show them."""
+    return valid_bio(bio).select("athlete_id", "sex", "height", "weight")
+
+
+def pair_columns(joined: DataFrame) -> DataFrame:
+    """The columns of the enriched pairs."""
     return joined.select(
-        F.col("athlete_id_text").alias("athlete_id"),
-        "sport",
-        "medal",
-        "sex",
-        "country_noc",
-        "height",
-        "weight",
+        F.col("athlete_id_text").alias("athlete_id"), "sport", "medal", "sex", "country_noc", "height", "weight"
     )
 
 
+def enriched_pairs(messages: DataFrame, bio: DataFrame) -> DataFrame:
+    """Decoded messages joined to valid bio rows, one row per matching pair.
+
+    The pairs are the output, so nothing can be aggregated away first.
+    Athletes that hold a large share of the messages are spread over many
+    tasks (a salted join); Spark broadcasts the bio side instead when its
+    measured size allows it.
+    """
+    return pair_columns(salted_join(pair_facts(messages), pair_dims(bio), "athlete_id"))
+
+
 def table_to_topic(results: DataFrame, topic: Topic) -> int | None:
     """Publish every result row as one keyless JSON message; returns the row count."""
     messages, observation = observe_rows(encode_row_json(results), "published")

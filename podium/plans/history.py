@@ -7,7 +7,7 @@ Groups are (sport, medal, sex, country_noc) with NULL equal to NULL.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,9 +99,10 @@ def append_and_snapshot(spark, table: AppendTable, run_rows: DataFrame) -> DataF
 
 def later_than(history: DataFrame, at: datetime) -> datetime:
     """``at``, moved just past the table's latest timestamp if it is not later already."""
-    latest = history.agg(F.max("timestamp")).first()[0]
-    if latest is not None and latest.replace(tzinfo=None) >= at.replace(tzinfo=None):
-        return latest.replace(tzinfo=at.tzinfo) + timedelta(milliseconds=1)
+    latest = history.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    if latest is not None and start + timedelta(microseconds=latest) >= at.astimezone(timezone.utc):
+        return (start + timedelta(microseconds=latest, milliseconds=1)).astimezone(at.tzinfo)
     return at
 
 

@@ -1,7 +1,7 @@
 """Resolve which bio rows and result names denote the same person.
 
 Two bio rows are the same person when they share an ``athlete_id``, or when
-their normalised names and birth years agree (so a person loaded under two
+their normalised names and birth dates agree, or the years where only those are known (so a person loaded under two
 ids, or with accents and spacing spelled differently, becomes one entity).
 A normalised name is lower-case, with Latin accents folded, punctuation
 dropped and its words sorted, so ``Jean-François  Dupont`` and
@@ -46,7 +46,7 @@ _TO = "".join(plain * len(letters) for letters, plain in ACCENT_FOLDS)
 
 def name_key(name: Column) -> Column:
     """Normalised name: folded, letters only, words sorted; NULL when nothing is left."""
-    folded = F.translate(F.lower(name), _FROM, _TO)
+    folded = F.translate(F.regexp_replace(F.lower(name), r"\p{M}", ""), _FROM, _TO)
     letters = F.trim(F.regexp_replace(F.regexp_replace(folded, r"[^\p{L} ]", " "), r"\s+", " "))
     words = F.array_sort(F.split(letters, " "))
     key = F.array_join(words, " ")
@@ -59,6 +59,31 @@ def birth_year(born: Column) -> Column:
     return F.when(year != "", year.cast("int"))
 
 
+def birth_day(born: Column) -> Column:
+    """The full birth date, where the text gives day, month and year."""
+    written = F.regexp_extract(born, r"([0-9]{1,2} [A-Za-z]+ [0-9]{4})", 1)
+    numbers = F.regexp_extract(born, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    read = lambda text, form: F.try_to_timestamp(F.when(text != "", text), F.lit(form)).cast("date")
+    return F.coalesce(read(numbers, "yyyy-MM-dd"), read(written, "d MMMM yyyy"))
+
+
+def same_person_keys(rows: DataFrame) -> DataFrame:
+    """(athlete_id, key) links: rows that share a key are one person.
+
+    Name and birth year agree, and so do day and month where both are known.
+    Where a name and year have several full dates, a row with the year alone
+    could be any of them and is linked to none.
+    """
+    named = rows.where(F.col("name_key").isNotNull() & F.col("year").isNotNull())
+    days = named.groupBy(F.col("name_key").alias("n"), F.col("year").alias("y")).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    known = named.join(days, (F.col("name_key") == F.col("n")) & (F.col("year") == F.col("y")))
+    one_day = F.coalesce(F.col("first_day") == F.col("last_day"), F.lit(True))
+    part = F.when(one_day, F.col("year").cast("string")).otherwise(F.col("day").cast("string"))
+    return known.where(part.isNotNull()).select("athlete_id", F.concat("name_key", F.lit("|"), part).alias("key")).distinct()
+
+
 def _propagate(edges: DataFrame) -> DataFrame:
     """Smallest athlete id reachable from each id over (id, key) edges.
 
@@ -94,15 +119,15 @@ def athlete_identity_resolution(bio: DataFrame, results: DataFrame) -> DataFrame
     bio_rows = (
         bio.where(F.col("athlete_id").isNotNull())
         .select(
-            "athlete_id", "name", name_key(F.col("name")).alias("name_key"), birth_year(F.col("born")).alias("year")
+            "athlete_id",
+            "name",
+            name_key(F.col("name")).alias("name_key"),
+            birth_year(F.col("born")).alias("year"),
+            birth_day(F.col("born")).alias("day"),
         )
         .checkpoint()
     )
-    edges = (
-        bio_rows.where(F.col("name_key").isNotNull() & F.col("year").isNotNull())
-        .select("athlete_id", F.concat_ws("|", "name_key", F.col("year").cast("string")).alias("key"))
-        .distinct()
-    )
+    edges = same_person_keys(bio_rows)
     ids = bio_rows.select("athlete_id").distinct()
     labels = _propagate(edges)
     entity_of = ids.join(labels, "athlete_id", "left").select(

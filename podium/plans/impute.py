@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from podium.functions.casts import lenient_double
 from podium.session import ensure_checkpoint_dir
 
+# Parts that the athletes of one sex are spread over when models are joined.
+SALTS = 32
+
 NUMBER = r"[0-9]+(\.[0-9]+)?"
 
 
@@ -64,6 +67,23 @@ def main_sport(results: DataFrame) -> DataFrame:
     return best.select("athlete_id", F.col("b.s").alias("main_sport"))
 
 
+def _with_model(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a model's values to the rows of its keys, NULL keys equal.
+
+    A sex may hold most athletes, so the few model rows are copied to every
+    salt and the athletes stay spread over the salts.
+    """
+    renamed = model.select(
+        *[F.col(k).alias(f"of_{k}") for k in keys],
+        *[c for c in model.columns if c not in keys],
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("of_salt"),
+    )
+    same = F.col("salt") == F.col("of_salt")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"of_{k}"))
+    return rows.join(renamed, same, "left").drop("of_salt", *[f"of_{k}" for k in keys])
+
+
 def impute_missing_measures(bio: DataFrame, results: DataFrame) -> DataFrame:
     """Every bio row with usable or filled height and weight and where each came from."""
     weight_value, weight_source = usable_weight(F.col("weight"))
@@ -90,12 +110,9 @@ def impute_missing_measures(bio: DataFrame, results: DataFrame) -> DataFrame:
     sex_means = rows.groupBy("sex").agg(F.avg("h").alias("sex_h"), F.avg("w").alias("sex_w"))
     sport_means = rows.groupBy("sex", "main_sport").agg(F.avg("h").alias("sport_h"), F.avg("w").alias("sport_w"))
 
-    joined = (
-        rows.join(lines, rows["sex"].eqNullSafe(lines["sex"]), "left")
-        .drop(lines["sex"])
-        .join(sex_means, "sex", "left")
-        .join(sport_means, ["sex", "main_sport"], "left")
-    )
+    joined = rows.withColumn("salt", F.pmod(F.xxhash64("athlete_id"), F.lit(SALTS)))
+    for model, keys in ((lines, ["sex"]), (sex_means, ["sex"]), (sport_means, ["sex", "main_sport"])):
+        joined = _with_model(joined, model, keys)
     h_from_w = F.col("hw_icpt") + F.col("hw_slope") * F.col("w")
     w_from_h = F.col("wh_icpt") + F.col("wh_slope") * F.col("h")
     height = F.coalesce("h", h_from_w, "sport_h", "sex_h")

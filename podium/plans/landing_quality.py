@@ -14,6 +14,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from podium.sources.landing import field_count, infer_types, kind_of, lines_of_kind, parse_lines
 
 
+FILE_PARTS = 32
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("path", field_count(F.col("line")).alias("expected"))
 
@@ -46,7 +49,11 @@ def landing_bad_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1).select(
         "path", "line_no", "line", field_count(F.col("line")).alias("fields")
     )
-    checked = data.join(_headers(lines), "path", "left")
+    # A file may hold most lines: they are spread by line number, and each
+    # file's header count is copied to every part.
+    headers = _headers(lines).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))))
+    spread = data.withColumn("part", F.pmod(F.col("line_no"), F.lit(FILE_PARTS)).cast("int"))
+    checked = spread.join(headers, ["path", "part"], "left")
     return checked.where((F.col("fields") == 0) | (F.col("fields") != F.col("expected"))).select(
         "path", "line_no", "line", "fields", F.col("expected").cast("int")
     )

@@ -34,7 +34,7 @@ def _measures(bio: DataFrame) -> DataFrame:
 
 def bmi_by_sport_sex(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Mean body-mass index (kg/m²) per result sport and athlete sex over matched pairs."""
-    sums = pair_group_means(results.select("athlete_id", "sport"), _measures(bio), "athlete_id", ["sport"], ["sex"], ["bmi"])
+    sums = pair_group_means(results.select("athlete_id", "sport"), _measures(bio).where(F.col("bmi").isNotNull()), "athlete_id", ["sport"], ["sex"], ["bmi"])
     return sums.where(F.col("bmi_n") > 0).select(
         "sport",
         "sex",
@@ -118,8 +118,8 @@ FROM athlete_bio
 BMI_BY_SPORT_SEX_SQL = f"""
 WITH b AS (SELECT athlete_id, sex, w / ((h / 100) * (h / 100)) AS bmi FROM ({_MEASURES_SQL}))
 SELECT r.sport, b.sex, count(b.bmi) AS pairs, count(DISTINCT r.athlete_id) AS athletes, avg(b.bmi) AS avg_bmi
-FROM athlete_event_results r JOIN b ON r.athlete_id = b.athlete_id
-GROUP BY r.sport, b.sex HAVING count(b.bmi) > 0
+FROM athlete_event_results r JOIN b ON r.athlete_id = b.athlete_id AND b.bmi IS NOT NULL
+GROUP BY r.sport, b.sex
 """
 
 MEDALIST_HEIGHT_GAP_SQL = f"""

@@ -35,6 +35,18 @@ INGEST_SCHEMA = StructType(
 CHUNK = 1 << 20
 
 
+def mounted_path(folder: str) -> str:
+    """The path of a folder that is mounted on every executor.
+
+    Downloads are written as ordinary files, so a folder in a store that only
+    Spark reaches is refused.
+    """
+    parts = urlparse(folder)
+    if parts.scheme not in ("", "file"):
+        raise ValueError(f"downloads need a folder mounted on all executors, not {folder}")
+    return parts.path
+
+
 def fetch(url: str, target: str, timeout: float) -> int:
     """Stream one URL to ``target``; raises on any status but 200."""
     with urllib.request.urlopen(url, timeout=timeout) as response:
@@ -77,6 +89,7 @@ def remote_ingest(
     DataFrame reads that report, so later actions do not download again.
     """
     ship_by_value(__name__)
+    landing_dir = mounted_path(landing_dir)
     files = manifest.select("table", "url").distinct()
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), "url")
     landed = spread.mapInPandas(_fetch_partition(landing_dir, timeout), INGEST_SCHEMA)

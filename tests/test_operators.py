@@ -76,16 +76,16 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark):
     assert [r.k for r in hot_keys(facts, "k", share=0.1).collect()] == [7]
 
 
-def test_skew_safe_join_takes_either_path(spark):
-    from podium.operators.joins import skew_safe_join
-
-    # Made-up facts and dimension; a row limit of 1 forces the salted path.
-    facts = spark.createDataFrame([(7, i) for i in range(50)] + [(3, 1)], "k int, v int")
-    dims = spark.createDataFrame([(7, "a"), (3, "c")], "k int, d string")
-    plain = sorted(tuple(r) for r in facts.join(dims, "k").collect())
-    for limit in (1, 10):
-        got = sorted(tuple(r) for r in skew_safe_join(facts, dims, "k", row_limit=limit).select("k", "v", "d").collect())
-        assert got == plain
+def test_hot_key_rows_are_spread_over_the_salts(spark):
+    from podium.operators.joins import SALT, copied_dims, hot_keys, salted_facts
+
+    facts = spark.range(1000).select(F.when(F.col("id") < 600, 1).otherwise(F.col("id")).alias("k"), "id")
+    hot = hot_keys(facts, "k", share=0.1)
+    assert [r.k for r in hot.collect()] == [1]
+    parts = salted_facts(facts, hot, "k", F.xxhash64("id"), salts=8).where("k = 1").groupBy(SALT).count().collect()
+    assert len(parts) == 8 and max(r["count"] for r in parts) < 150
+    dims = spark.createDataFrame([(1, "a"), (700, "b")], "k long, d string")
+    assert copied_dims(dims, hot, "k", salts=8).groupBy("k").count().where("count > 1").collect()[0]["count"] == 8
 
 
 def test_grouped_distinct_counts_match_count_distinct(spark):
