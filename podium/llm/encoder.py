@@ -12,8 +12,7 @@ import functools
 import hashlib
 import json
 import re
-
-import numpy as np
+import struct
 
 # Words kept by one worker; beyond it the store is emptied and filled anew,
 # which costs time and changes no result.
@@ -57,6 +56,11 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Ids of each word as little-endian 32-bit bytes, encoded when first met."""
 
@@ -66,15 +70,17 @@ class WordIds(dict):
         self.letters = byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(CLOSING)
         text = word.decode("utf-8")
-        if len(stem) < len(word) and text[: len(stem.decode("utf-8"))][-1:].isalpha():
+        stem = word.rstrip(CLOSING)
+        if word.isalpha():  # ASCII letters only
+            ids = id_bytes([t.id for t in self.tokenizer.model.tokenize(text)])
+        elif len(stem) < len(word) and text[: len(stem.decode("utf-8"))][-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
         elif PLAIN_LETTERS.fullmatch(text):
-            shown = text if text.isascii() else "".join(map(self.letters.__getitem__, word))
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+            shown = "".join(map(self.letters.__getitem__, word))
+            ids = id_bytes([t.id for t in self.tokenizer.model.tokenize(shown)])
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= WORDS_KEPT:
             self.clear()
         self[word] = ids
@@ -108,7 +114,7 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers."""
         if self.words is None:
-            return np.array(self.ids(text), "<u4").tobytes()
+            return id_bytes(self.ids(text))
         raw = text.encode("utf-8")
         # Special strings are matched in the case they are written in.
         raw = raw if b"<|" in raw else raw.lower()
