@@ -72,7 +72,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         stem = word.rstrip(CLOSING)
-        if word.isalpha():  # ASCII letters only
+        if word.isalpha() and word.islower():  # ASCII letters only
             ids = id_bytes([t.id for t in self.tokenizer.model.tokenize(text)])
         elif len(stem) < len(word) and text[: len(stem.decode("utf-8"))][-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]

@@ -24,7 +24,8 @@ from podium.llm.frames import map_batches, whole_text
 END_ID = 2
 # Ids of a shard; a single longer document makes a longer shard.
 SHARD_IDS = 1 << 21
-ROUNDS = 6
+# Rounds go on while each makes the symbols shorter by at least this share.
+LEAST_GAIN = 0.01
 # A pair is replaced if it occurs this often in its shard.
 LEAST_COUNT = 64
 COUNTER_BITS = 22
@@ -83,6 +84,15 @@ class Grammar:
         known = np.concatenate([np.ones(1, np.int64), self.lengths])
         return known[np.maximum(symbols.astype(np.int64) - self.terminals + 1, 0)]
 
+    def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of every symbol, one after the other, and where each symbol's begin."""
+        told = [np.arange(self.terminals, dtype=np.uint32)]
+        whole = lambda s: told[s - self.terminals + 1] if s >= self.terminals else told[0][s : s + 1]
+        for left, right in self.rules.tolist():
+            told.append(np.concatenate([whole(left), whole(right)]))
+        begins = self.terminals + np.cumsum(self.lengths) - self.lengths
+        return np.concatenate(told), np.concatenate([np.arange(self.terminals), begins])
+
     def ids(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``start`` to ``end``, expanding only the symbols that reach into that range."""
         ends = np.cumsum(self._length_of(self.symbols))
@@ -92,14 +102,10 @@ class Grammar:
         low, high = np.searchsorted(ends, [start, end - 1], "right")
         skip = start - (int(ends[low - 1]) if low else 0)
         symbols = self.symbols[low : high + 1]
-        while len(folded := np.flatnonzero(symbols >= self.terminals)):
-            pair = self.rules[symbols[folded] - self.terminals]
-            widths = np.ones(len(symbols), np.int64)
-            widths[folded] = 2
-            place = np.cumsum(widths) - widths
-            symbols = np.repeat(symbols, widths)
-            symbols[place[folded]], symbols[place[folded] + 1] = pair[:, 0], pair[:, 1]
-        return symbols[skip : skip + end - start]
+        texts, offsets = self._expansions()
+        widths = self._length_of(symbols)
+        shift = np.repeat(offsets[symbols] - np.cumsum(widths) + widths, widths)
+        return texts[np.arange(len(shift)) + shift][skip : skip + end - start]
 
 
 def repair(ids: np.ndarray) -> Grammar:
@@ -107,10 +113,10 @@ def repair(ids: np.ndarray) -> Grammar:
     symbols = ids.astype(np.uint32)
     terminals = int(symbols.max()) + 1 if len(symbols) else 0
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(1, np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2 or not len(pairs := frequent_pairs(symbols)):
-            break
-        symbols = replace_pairs(symbols, pairs, terminals + len(lengths) - 1)
+    gain = 1.0
+    while gain >= LEAST_GAIN and len(symbols) > 1 and len(pairs := frequent_pairs(symbols)):
+        shorter = replace_pairs(symbols, pairs, terminals + len(lengths) - 1)
+        gain, symbols = 1 - len(shorter) / len(symbols), shorter
         new = np.column_stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).astype(np.int64)
         rules.append(new.astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[np.maximum(new - terminals + 1, 0)].sum(axis=1)])
