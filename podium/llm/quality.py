@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are built, one from texts labelled good and one from
 texts labelled bad.  A text that is like the good ones takes fewer bytes with
-the first.  The difference of the two compressed sizes, per byte of the text,
+the first.  The difference of the two compressed sizes, relative to the text's,
 becomes a probability by a logistic fit on labelled texts that neither
 dictionary has seen.
 """
@@ -27,6 +27,8 @@ TEXTS_PER_CLASS = 5000
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 1_000_000
 LEVEL = 3
+# Added to every length, so that a few bytes more or less don't decide short texts.
+LEAST_BYTES = 400
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def size_difference(text: str, model: QualityModel) -> float:
     if not raw:
         return 0.0
     sizes = [len(compressor(d).compress(raw)) for d in (model.bad, model.good)]
-    return (sizes[0] - sizes[1]) / len(raw)
+    return (sizes[0] - sizes[1]) / (len(raw) + LEAST_BYTES)
 
 
 def differences(texts: DataFrame, model: QualityModel) -> DataFrame:
