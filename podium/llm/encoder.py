@@ -16,7 +16,7 @@ import struct
 
 # Words kept by one worker; beyond it the store is emptied and filled anew,
 # which costs time and changes no result.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 650_000
 # Punctuation that always forms its own piece when it follows a letter.
 CLOSING = b".,;:!?%$&*#"
 # Lower-case letters that normalisation leaves as they are.
