@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.jobs import inputs
-from podium.plans import enrichment, profiles
+from podium.plans import enrichment, profiles, versions
 from podium.session import run_dir
 from podium.sources.jdbc import AppendTable
+from podium.sources.tables import overwrite_parquet, stage
 from podium.sources.topics import Topic
 
 AGGREGATE_TOPIC = "athlete_aggregates"
@@ -67,3 +68,16 @@ def table_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic(inputs.RESULTS, path=f"{run_dir(spark, 'replay')}/topics/{inputs.RESULTS}")
     enrichment.table_to_topic(inputs.results(spark, folder), topic)
     return topic.read(spark).select(F.col("value").cast("string").alias("value"))
+
+
+def bio_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every athlete version with its period; changes that can't be used go to a table of their own."""
+    base, changes = run_dir(spark, "athlete-versions"), inputs.changes(spark, folder)
+    overwrite_parquet(versions.unusable_changes(changes), f"{base}/unusable")
+    return stage(versions.version_history(stage(versions.states(changes), f"{base}/states")), f"{base}/history")
+
+
+def topic_enrichment_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Averages over the results topic with the measures each athlete had when the message was made."""
+    known = stage(versions.states(inputs.changes(spark, folder)), run_dir(spark, "athlete-states"))
+    return versions.averages_as_of(inputs.messages(spark, folder), known)

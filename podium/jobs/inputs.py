@@ -16,6 +16,7 @@ from podium.sources.topics import Topic, topic_over_table
 BIO = "athlete_bio"
 RESULTS = "athlete_event_results"
 MESSAGES = "result_messages"
+CHANGES = "bio_changes"
 LANDING = "landing_csv"
 HISTORY = "aggregated_history"
 DOCUMENTS = "documents"
@@ -25,6 +26,7 @@ REQUIRED = {
     BIO: ("athlete_id", "name", "sex", "born", "height", "weight", "country_noc"),
     RESULTS: RESULT_FIELDS,
     MESSAGES: ("partition", "offset", "timestamp", "value"),
+    CHANGES: ("partition", "offset", "timestamp", "key", "value"),
     LANDING: ("path", "line_no", "line"),
     HISTORY: ("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp"),
     DOCUMENTS: ("doc_id",),
@@ -70,3 +72,17 @@ def results_topic(spark: SparkSession, folder: str) -> Topic:
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return require_columns(results_topic(spark, folder).read(spark), MESSAGES)
+
+
+def changes_topic(spark: SparkSession, folder: str) -> Topic:
+    """The topic of athlete changes as its record table in the tables folder."""
+    return topic_over_table(spark, CHANGES, table_path(folder, CHANGES))
+
+
+def changes(spark: SparkSession, folder: str) -> DataFrame:
+    return require_columns(changes_topic(spark, folder).read(spark), CHANGES)
+
+
+def landing_path(folder: str) -> str:
+    """Where the landed lines are, for streams over them."""
+    return table_path(folder, LANDING)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs import inputs
-from podium.plans import landing_quality, lake
+from podium.plans import landing_quality, lake, outliers
 from podium.session import run_dir
 from podium.sources.tables import overwrite_parquet
 
@@ -72,3 +72,9 @@ def landing_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'quarantine')}/landing_bad_lines"
     overwrite_parquet(landing_quality.landing_bad_lines(inputs.landing_lines(spark, folder)), path)
     return spark.read.parquet(path)
+
+
+def lake_measure_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver heights and weights far outside the usual range, which distort the gold averages."""
+    bio, results = bronze_to_silver_bio(spark, folder), bronze_to_silver_results(spark, folder)
+    return outliers.measure_outliers(bio, results)

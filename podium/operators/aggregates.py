@@ -37,6 +37,7 @@ def pair_group_means(
     fact_groups: Sequence[str],
     dim_groups: Sequence[str],
     measures: Sequence[str],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per-group sums and counts over all matching (fact, dimension) pairs.
 
@@ -45,12 +46,13 @@ def pair_group_means(
     match.  NULL group values form their own groups.  The result has one row
     per (fact_groups, dim_groups) combination with, for each measure ``m``,
     ``m_sum`` (NaN if any value is NaN) and ``m_n`` (non-NULL values), plus
-    ``pairs`` (matching pairs) and ``keys`` (distinct matching keys).
+    ``pairs`` (matching pairs) and ``keys`` (distinct matching keys).  A fact
+    row stands for as many rows as its column ``copies`` says, if given.
     """
     fact_side = (
         facts.where(F.col(key).isNotNull())
         .groupBy(key, *fact_groups)
-        .agg(F.count(F.lit(1)).alias(FACT_ROWS))
+        .agg((F.sum(copies) if copies else F.count(F.lit(1))).alias(FACT_ROWS))
     )
     dim_aggs = [F.count(F.lit(1)).alias(DIM_ROWS)]
     for m in measures:

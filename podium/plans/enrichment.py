@@ -90,14 +90,17 @@ def message_facts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def topic_averages(facts: DataFrame, bio: DataFrame, at: datetime | None = None) -> DataFrame:
+def topic_averages(
+    facts: DataFrame, bio: DataFrame, at: datetime | None = None, copies: str | None = None
+) -> DataFrame:
     """Average height and weight per sport, medal, sex and result country.
 
-    Each (fact, bio) pair with equal ``athlete_id`` is one value.  An average
-    is NULL when it has no value or when any value is NaN.
+    Each (fact, bio) pair with equal ``athlete_id`` is one value, or as many as
+    the fact's column ``copies`` says.  An average is NULL when it has no value
+    or when any value is NaN.
     """
     sums = pair_group_means(
-        facts, measure_dims(bio), "athlete_id", ["sport", "medal", "country_noc"], ["sex"], MEASURES
+        facts, measure_dims(bio), "athlete_id", ["sport", "medal", "country_noc"], ["sex"], MEASURES, copies
     )
     return sums.select(
         "sport",

@@ -107,12 +107,10 @@ def bronze_to_silver(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     return read_layer(spark, f"{lake.root}/silver", table)
 
 
-def gold_averages(results: DataFrame, bio: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Average float32 height and weight per result sport and medal, bio sex and country.
+def gold_sums(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """Sums and counts of float32 height and weight per result sport and medal, bio sex and country.
 
     Every (result, bio) pair with equal non-NULL ``athlete_id`` is one value.
-    An average is NULL when its group has no number and NaN when any value
-    is NaN.  ``calculation_ts`` is one instant for all rows.
     """
     facts = results.select("athlete_id", "sport", "medal")
     dims = bio.select(
@@ -122,10 +120,18 @@ def gold_averages(results: DataFrame, bio: DataFrame, at: datetime | None = None
         lenient_float(F.col("height")).alias("height"),
         lenient_float(F.col("weight")).alias("weight"),
     )
-    sums = pair_group_means(
+    return pair_group_means(
         facts, dims, "athlete_id", ["sport", "medal"], ["sex", "country_noc"], ["height", "weight"]
     )
-    return sums.select(
+
+
+def gold_averages(results: DataFrame, bio: DataFrame, at: datetime | None = None) -> DataFrame:
+    """The averages of :func:`gold_sums`.
+
+    An average is NULL when its group has no number and NaN when any value
+    is NaN.  ``calculation_ts`` is one instant for all rows.
+    """
+    return gold_sums(results, bio).select(
         "sport",
         "medal",
         "sex",

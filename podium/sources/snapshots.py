@@ -3,9 +3,9 @@
 Plain Parquet has no MERGE.  This table stores one full snapshot per
 version in a ``version=<n>`` partition.  Merging rows for version ``n``
 reads the newest version below ``n``, replaces the rows whose keys match
-(NULL keys compare equal) and writes partition ``n`` with dynamic partition
-overwrite, so re-running the merge of version ``n`` after a failure writes
-the same snapshot again.  Readers take the newest version.
+(NULL keys compare equal) and writes folder ``n`` anew, so re-running the merge
+of version ``n`` after a failure writes the same snapshot again.  A version
+counts once its write has left its success marker; readers take the newest.
 
 This suits tables with one row per group, such as running averages; a
 table-format library with MERGE INTO (Delta Lake, Iceberg) would replace it
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.sources.topics import path_exists, remove_path
+from podium.sources.topics import matching_paths, remove_path
 
 VERSION = "version"
 
@@ -34,10 +34,8 @@ class VersionedTable:
 
     def versions(self, spark: SparkSession) -> list[int]:
         """Committed versions, oldest first."""
-        if not path_exists(spark, self.path):
-            return []
-        rows = spark.read.parquet(self.path).select(VERSION).distinct().collect()
-        return sorted(int(r[0]) for r in rows)
+        committed = matching_paths(spark, f"{self.path}/{VERSION}=*/_SUCCESS")
+        return sorted(int(path.split("/")[-2].removeprefix(f"{VERSION}=")) for path in committed)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         """The snapshot at ``version`` (default: newest), or None when there is none."""
@@ -48,12 +46,16 @@ class VersionedTable:
             return None
         return spark.read.parquet(f"{self.path}/{VERSION}={version}")
 
+    def before(self, spark: SparkSession, version: int) -> DataFrame | None:
+        """The newest snapshot earlier than ``version``, or None."""
+        earlier = [v for v in self.versions(spark) if v < version]
+        return self.read(spark, earlier[-1]) if earlier else None
+
     def merge(self, spark: SparkSession, rows: DataFrame, version: int) -> None:
         """Write version ``version``: the newest earlier snapshot with ``rows`` upserted by key."""
-        earlier = [v for v in self.versions(spark) if v < version]
+        previous = self.before(spark, version)
         merged = rows
-        if earlier:
-            previous = spark.read.parquet(f"{self.path}/{VERSION}={earlier[-1]}")
+        if previous is not None:
             condition = None
             for key in self.keys:
                 match = previous[key].eqNullSafe(rows[key])
@@ -63,14 +65,8 @@ class VersionedTable:
         self.replace(spark, merged, version)
 
     def replace(self, spark: SparkSession, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as the whole table at version ``version``."""
-        (
-            rows.withColumn(VERSION, F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self.path)
-        )
+        """Write ``rows``, which may be none, as the whole table at version ``version``."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
         if version not in self.written:
             self.written.append(version)
         self._drop_old(spark)

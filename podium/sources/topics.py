@@ -179,19 +179,24 @@ class Topic:
         return 0 if last is None else int(last) + 1
 
 
-def topic_over_table(spark: SparkSession, name: str, table_path: str) -> Topic:
-    """A topic over a record table stored as a Parquet folder or as one Parquet file.
+def segments_of(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """The folder and file-name filter through which a stream can read a Parquet table.
 
-    A folder is read as the topic's segments; a single file is read through
-    its parent folder with a file-name filter, since streaming sources need
-    a folder.
+    Streaming sources need a folder, so a single file is read through its
+    parent folder with its name as the filter.
     """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(hadoop_path).isDirectory():
-        return Topic(name, path=table_path)
-    return Topic(name, path=str(hadoop_path.getParent().toString()), segment_glob=hadoop_path.getName())
+        return table_path, None
+    return str(hadoop_path.getParent().toString()), hadoop_path.getName()
+
+
+def topic_over_table(spark: SparkSession, name: str, table_path: str) -> Topic:
+    """A topic over a record table stored as a Parquet folder or as one Parquet file."""
+    folder, name_filter = segments_of(spark, table_path)
+    return Topic(name, path=folder, segment_glob=name_filter)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -202,6 +207,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if its folder doesn't exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(found.getPath().toString()) for found in fs.globStatus(hadoop_path) or []]
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote (used to expire old table versions)."""
     jvm = spark.sparkContext._jvm

@@ -7,7 +7,10 @@ import pytest
 from podium.jobs import enrichment as ej
 from podium.jobs import lake as lj
 from podium.jobs import reports as rj
-from podium.plans import enrichment, history, landing_quality, physique, profiles, results, sketches, topic_quality
+from podium.jobs import streaming as sj
+from podium.plans import (
+    enrichment, history, landing_quality, physique, profiles, results, sketches, topic_quality, versions,
+)
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -54,6 +57,9 @@ CASES = {
     "bmi_by_sport_sex": (rj.bmi_by_sport_sex, physique.BMI_BY_SPORT_SEX_SQL),
     "medalist_height_gap": (rj.medalist_height_gap, physique.MEDALIST_HEIGHT_GAP_SQL),
     "sex_value_profile": (rj.sex_value_profile, profiles.SEX_VALUE_PROFILE_SQL),
+    "bio_version_history": (ej.bio_version_history, versions.VERSION_HISTORY_SQL),
+    "topic_enrichment_as_of": (ej.topic_enrichment_as_of, versions.AVERAGES_AS_OF_SQL),
+    "stream_bio_dimension": (sj.stream_bio_dimension, versions.CURRENT_ATHLETES_SQL),
     "athlete_profile": (rj.athlete_profile, physique.ATHLETE_PROFILE_SQL),
 }
 
