@@ -48,6 +48,11 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def one_by_one(column: pa.Array) -> Iterator:
+    """The column's values, of which only one is a Python object at a time."""
+    return (value.as_py() for value in column)
+
+
 def hash_bucket(key: Column, buckets: int) -> Column:
     """Equal slices of the key's hash range, numbered in hash order."""
     return F.floor((key.cast("double") / 2.0**64 + 0.5) * buckets).cast("long")

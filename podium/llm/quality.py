@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.frames import map_batches, whole_text
+from podium.llm.frames import map_batches, one_by_one, whole_text
 
 # Labelled texts of each class that the fit reads at most: half build the
 # dictionary, half calibrate.  Scoring has no such bound.
@@ -74,7 +74,7 @@ def differences(texts: DataFrame, model: QualityModel) -> DataFrame:
 
     def measure(batches):
         for batch in batches:
-            values = [size_difference(t, shared.value) for t in batch.column("text").to_pylist()]
+            values = [size_difference(t, shared.value) for t in one_by_one(batch.column("text"))]
             yield {"key": batch.column("key"), "difference": pa.array(values, pa.float64())}
 
     return map_batches(texts.select("key", "text"), measure, "key long, difference double")
@@ -145,7 +145,7 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
         for batch in batches:
             fits = [
                 size_difference(t or "", shared.value) * model.slope + model.offset >= logit
-                for t in batch.column("text").to_pylist()
+                for t in one_by_one(batch.column("text"))
             ]
             yield batch.filter(pa.array(fits, pa.bool_()))
 

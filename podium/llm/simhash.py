@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import components
-from podium.llm.frames import map_batches, staged, whole_text
+from podium.llm.frames import map_batches, one_by_one, staged, whole_text
 
 SEGMENTS, SEGMENT_BITS = 16, 4
 # Counts run from 0 to 4 and a step may leave that range by one.
@@ -49,7 +49,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def measure(batches):
         for batch in batches:
-            marks = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
+            marks = [fingerprint(t, shingle_words) for t in one_by_one(batch.column("text"))]
             yield {"doc_id": batch.column("doc_id"), "fingerprint": pa.array(np.array(marks, "<u8").view("<i8"))}
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from podium.llm import encoder
-from podium.llm.frames import map_batches, whole_text
+from podium.llm.frames import map_batches, one_by_one, whole_text
 
 END_ID = 2
 # Ids of a shard; a single longer document makes a longer shard.
-SHARD_IDS = 1 << 21
+SHARD_IDS = 1 << 20
 # Rounds go on while each makes the symbols shorter by at least this share.
 LEAST_GAIN = 0.01
 # A pair is replaced if it occurs this often in its shard.
 LEAST_COUNT = 64
-COUNTER_BITS = 22
+COUNTER_BITS = 21
 SHARD_SCHEMA = (
     "part int, number int, first_id long, n_ids long, doc_ids binary, doc_ends binary, "
     "terminals int, rules binary, lengths binary, symbols binary"
@@ -155,7 +155,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         encode_text = encoder.text_encoder(shared.value).encode
         part, number, docs, encoded, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), one_by_one(batch.column("text"))):
                 ids = encode_text(text) + end
                 if docs and size + len(ids) > SHARD_IDS * 4:
                     yield shard_row(part, number, docs, encoded)
