@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from podium.llm.frames import map_batches, whole_text
+from podium.llm.frames import map_batches, one_by_one, whole_text
 
 Q = 10
 # Edits allowed per character of an item.
@@ -190,7 +190,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = [
                     (doc, *match)
-                    for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                    for doc, text in zip(batch.column("doc_id").to_pylist(), one_by_one(batch.column("text")))
                     for match in block.value.matches(text)
                 ]
                 columns = list(zip(*rows)) or [[]] * 5
@@ -209,7 +209,7 @@ def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def keep(batches, block=block):
             for batch in batches:
-                clean = [not block.value.matches(t or "") for t in batch.column("text").to_pylist()]
+                clean = [not block.value.matches(t or "") for t in one_by_one(batch.column("text"))]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         documents = documents.mapInArrow(keep, documents.schema)

@@ -8,7 +8,6 @@ files encode the whole text at once.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import re
@@ -121,12 +120,6 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, raw.split()))
 
 
-@functools.lru_cache(maxsize=2)
-def text_encoder(content: str | bytes) -> TextEncoder:
-    """One encoder per worker process and tokenizer file."""
-    return TextEncoder(content)
-
-
 def read_tokenizer(path: str) -> str | bytes:
     """Read a tokenizer file where the job starts; tasks get its content."""
     with open(path, "rb") as file:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,6 +55,16 @@ def one_by_one(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
+@functools.lru_cache(maxsize=1)
+def worker_model(build: Callable, *content) -> Any:
+    """``build(*content)``, kept by a worker process for its next tasks.
+
+    Workers outlive the stage they were started for.  Each keeps one model
+    only, so what an earlier stage needed doesn't add to a later one's memory.
+    """
+    return build(*content)
+
+
 def hash_bucket(key: Column, buckets: int) -> Column:
     """Equal slices of the key's hash range, numbered in hash order."""
     return F.floor((key.cast("double") / 2.0**64 + 0.5) * buckets).cast("long")

@@ -9,7 +9,6 @@ dictionary has seen.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.frames import map_batches, one_by_one, whole_text
+from podium.llm.frames import map_batches, one_by_one, whole_text, worker_model
 
 # Labelled texts of each class that the fit reads at most: half build the
 # dictionary, half calibrate.  Scoring has no such bound.
@@ -49,7 +48,6 @@ def dictionary(samples: list[bytes]) -> bytes:
         return b"\n".join(samples)[-DICTIONARY_BYTES:]
 
 
-@functools.lru_cache(maxsize=4)
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
     options = {"level": LEVEL, "write_content_size": False, "write_dict_id": False}
     if not content:
@@ -59,13 +57,17 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=prepared, **options)
 
 
-def size_difference(text: str, model: QualityModel) -> float:
-    """Bytes that the good dictionary saves over the bad one, per byte of the text."""
-    raw = text.encode("utf-8")
-    if not raw:
-        return 0.0
-    sizes = [len(compressor(d).compress(raw)) for d in (model.bad, model.good)]
-    return (sizes[0] - sizes[1]) / (len(raw) + LEAST_BYTES)
+class SizeDifference:
+    """Bytes that the good dictionary saves over the bad one, per byte of a text."""
+
+    def __init__(self, good: bytes, bad: bytes):
+        self.good, self.bad = compressor(good), compressor(bad)
+
+    def __call__(self, text: str) -> float:
+        raw = text.encode("utf-8")
+        if not raw:
+            return 0.0
+        return (len(self.bad.compress(raw)) - len(self.good.compress(raw))) / (len(raw) + LEAST_BYTES)
 
 
 def differences(texts: DataFrame, model: QualityModel) -> DataFrame:
@@ -73,8 +75,9 @@ def differences(texts: DataFrame, model: QualityModel) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches):
+        difference = worker_model(SizeDifference, shared.value.good, shared.value.bad)
         for batch in batches:
-            values = [size_difference(t, shared.value) for t in one_by_one(batch.column("text"))]
+            values = [difference(t) for t in one_by_one(batch.column("text"))]
             yield {"key": batch.column("key"), "difference": pa.array(values, pa.float64())}
 
     return map_batches(texts.select("key", "text"), measure, "key long, difference double")
@@ -141,12 +144,12 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
     shared = documents.sparkSession.sparkContext.broadcast(model)
     logit = float(np.log(threshold / (1 - threshold)))
 
+    slope, offset = model.slope, model.offset
+
     def keep(batches):
+        difference = worker_model(SizeDifference, shared.value.good, shared.value.bad)
         for batch in batches:
-            fits = [
-                size_difference(t or "", shared.value) * model.slope + model.offset >= logit
-                for t in one_by_one(batch.column("text"))
-            ]
+            fits = [difference(t or "") * slope + offset >= logit for t in one_by_one(batch.column("text"))]
             yield batch.filter(pa.array(fits, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm import encoder
-from podium.llm.frames import map_batches, one_by_one, staged, whole_text
+from podium.llm.frames import map_batches, one_by_one, staged, whole_text, worker_model
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -42,7 +42,7 @@ def encode_counts(texts: DataFrame, content: str | bytes) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(content)
 
     def count(batches):
-        encode = encoder.text_encoder(shared.value).encode
+        encode = worker_model(encoder.TextEncoder, shared.value).encode
         for batch in batches:
             sizes = [len(encode(t)) // 4 for t in one_by_one(batch.column("text"))]
             yield {"digest": batch.column("digest"), "n_tokens": pa.array(sizes, pa.int64())}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from podium.llm import encoder
-from podium.llm.frames import map_batches, one_by_one, whole_text
+from podium.llm.frames import map_batches, one_by_one, whole_text, worker_model
 
 END_ID = 2
 # Ids of a shard; a single longer document makes a longer shard.
@@ -152,7 +152,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        encode_text = encoder.text_encoder(shared.value).encode
+        encode_text = worker_model(encoder.TextEncoder, shared.value).encode
         part, number, docs, encoded, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), one_by_one(batch.column("text"))):
@@ -193,7 +193,7 @@ def read_token_files(spark, path: str) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 ids = stored_grammar(row).ids().astype("<u4", copy=False)
                 ends = np.frombuffer(row["doc_ends"], "<i8")
                 begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
