@@ -1,8 +1,7 @@
 """Body-measure reports built on the same pair-weighted averages.
 
 Both use the topic job's measure reading (height as a double, weight text
-read leniently as a double) but keep only plausible values: positive and
-not NaN.  Every (result, bio) pair with equal athlete id is one value, as
+read leniently as a double) but keep only values that an athlete can have.  Every (result, bio) pair with equal athlete id is one value, as
 in the group averages.
 """
 
@@ -16,13 +15,18 @@ from podium.operators.aggregates import grouped_distinct_counts, mean_of, pair_g
 from podium.plans.results import medal_kind
 
 
-def _positive(value: Column) -> Column:
-    return F.when(value.isNotNull() & ~F.isnan(value) & (value > 0), value)
+# Plausible measures of an athlete, bounds included.
+HEIGHT_CM = (100, 250)
+WEIGHT_KG = (20, 300)
+
+
+def _plausible(value: Column, bounds: tuple[int, int]) -> Column:
+    return F.when(value.between(*bounds), value)
 
 
 def _measures(bio: DataFrame) -> DataFrame:
-    height = _positive(F.col("height").cast("double"))
-    weight = _positive(lenient_double(F.col("weight")))
+    height = _plausible(F.col("height").cast("double"), HEIGHT_CM)
+    weight = _plausible(lenient_double(F.col("weight")), WEIGHT_KG)
     return bio.select(
         "athlete_id",
         "sex",
@@ -61,21 +65,19 @@ def medalist_height_gap(results: DataFrame, bio: DataFrame) -> DataFrame:
 def athlete_profile(results: DataFrame, bio: DataFrame) -> DataFrame:
     """One row per athlete id of the bio table: identity, usable measures and result counts.
 
-    Text fields take the smallest value among the athlete's bio rows, so the
-    choice is stable when rows conflict; ``height`` and ``weight`` average
+    Name, sex and country come from one of the athlete's bio rows, the first by
+    name (NULL last), so versions are never mixed; ``height`` and ``weight`` average
     the athlete's plausible values.  Both tables are reduced to one row per
     athlete before the single join.
     """
     measures = _measures(bio)
+    identity = ("name", "sex", "country_noc")
+    known_first = F.struct(*[part for c in identity for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
     people = (
         bio.where(F.col("athlete_id").isNotNull())
         .groupBy("athlete_id")
-        .agg(
-            F.min("name").alias("name"),
-            F.min("sex").alias("sex"),
-            F.min("country_noc").alias("country_noc"),
-            F.count(F.lit(1)).alias("bio_rows"),
-        )
+        .agg(F.min(known_first).alias("who"), F.count(F.lit(1)).alias("bio_rows"))
+        .select("athlete_id", *[f"who.{c}" for c in identity], "bio_rows")
     )
     body = measures.where(F.col("athlete_id").isNotNull()).groupBy("athlete_id").agg(
         F.avg("height").alias("height"), F.avg("weight").alias("weight")
@@ -106,11 +108,11 @@ def athlete_profile(results: DataFrame, bio: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names).
 
-_MEASURES_SQL = """
+_MEASURES_SQL = f"""
 SELECT athlete_id, sex,
-       CASE WHEN height > 0 AND CAST(height AS VARCHAR) <> 'nan' THEN height END AS h,
+       CASE WHEN height BETWEEN {HEIGHT_CM[0]} AND {HEIGHT_CM[1]} AND CAST(height AS VARCHAR) <> 'nan' THEN height END AS h,
        CASE WHEN regexp_full_match(weight, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
-                 AND TRY_CAST(trim(weight) AS DOUBLE) > 0
+                 AND TRY_CAST(trim(weight) AS DOUBLE) BETWEEN {WEIGHT_KG[0]} AND {WEIGHT_KG[1]}
             THEN TRY_CAST(trim(weight) AS DOUBLE) END AS w
 FROM athlete_bio
 """
@@ -139,7 +141,10 @@ FROM p GROUP BY sport, sex
 
 ATHLETE_PROFILE_SQL = f"""
 WITH p AS (
-  SELECT athlete_id, min(name) AS name, min(sex) AS sex, min(country_noc) AS country_noc, count(*) AS bio_rows
+  SELECT athlete_id, count(*) AS bio_rows,
+         first(name ORDER BY name NULLS LAST, sex NULLS LAST, country_noc NULLS LAST) AS name,
+         first(sex ORDER BY name NULLS LAST, sex NULLS LAST, country_noc NULLS LAST) AS sex,
+         first(country_noc ORDER BY name NULLS LAST, sex NULLS LAST, country_noc NULLS LAST) AS country_noc
   FROM athlete_bio WHERE athlete_id IS NOT NULL GROUP BY athlete_id
 ), m AS (
   SELECT athlete_id, avg(h) AS height, avg(w) AS weight FROM ({_MEASURES_SQL})

@@ -2,19 +2,24 @@
 
 * distinct athletes use HyperLogLog++ (``approx_count_distinct``), whose
   per-group sketch has a fixed size however many rows a sport holds;
-* frequent events are counted exactly with a partially aggregated hash
-  count and kept when they reach the share threshold of all rows;
+* frequent events come from a frequent-items sketch (``approx_top_k``) of a
+  fixed number of counters, whatever the number of distinct events;
 * height quartiles are exact: matched pairs are reduced to a weighted
   histogram of distinct heights per group before a window walks it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.aggregates import weighted_quantiles
 
+# Counters of the frequent-items sketch; a count is off by at most about 3.5
+# rows in this many, and exact while there are fewer distinct events.
+TRACKED_EVENTS = 10_000
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -27,11 +32,19 @@ def approx_distinct_athletes_by_sport(results: DataFrame, relative_error: float
 
 
 def approx_frequent_events(results: DataFrame, share: float = 0.02) -> DataFrame:
-    """Events, as (sport, event), holding at least ``share`` of all result rows."""
-    total = results.select(F.count(F.lit(1))).scalar()
-    counts = results.groupBy("sport", "event").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where(F.col("rows") >= F.lit(share) * total).select(
-        "sport", "event", F.col("rows").cast("double").alias("rows_estimate")
+    """Events, as (sport, event), holding at least ``share`` of all result rows.
+
+    No more than ``1 / share`` events can; twice as many candidates leave room
+    for the sketch's error.  NULL is a value like any other.
+    """
+    event = F.to_json(F.struct("sport", "event"))
+    sketch = F.call_function("approx_top_k", event, F.lit(math.ceil(2 / share)), F.lit(TRACKED_EVENTS))
+    found = results.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
+    return (
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(share) * F.col("total"))
+        .select(F.from_json("item", "sport string, event string").alias("e"), F.col("count").cast("double").alias("rows_estimate"))
+        .select("e.*", "rows_estimate")
     )
 
 
@@ -54,8 +67,8 @@ def approx_height_quantiles(results: DataFrame, bio: DataFrame) -> DataFrame:
     return quantiles.select("sport", "sex", F.col("n").cast("bigint"), "p25", "p50", "p75")
 
 
-# Reference SQL (DuckDB, tables as views under their names).  Both reports are
-# computed exactly here, so the SQL states their rows.
+# Reference SQL (DuckDB, tables as views under their names).  It states exact
+# counts, which the sketch gives too while it has a counter for every event.
 
 APPROX_FREQUENT_EVENTS_SQL = """
 SELECT sport, event, CAST(count(*) AS DOUBLE) AS rows_estimate

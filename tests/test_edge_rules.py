@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans import enrichment, history, identity, impute, landing_quality, physique, results, topic_quality
+from podium.plans import enrichment, history, identity, impute, landing_quality, physique, results, sketches, topic_quality
 from podium.sources.remote import mounted_path
 
 # Made-up payloads; only the first two are one JSON object.
@@ -90,6 +90,28 @@ def test_athletes_without_a_body_mass_index_are_not_counted(spark):
     assert (row.pairs, row.athletes, row.avg_bmi) == (1, 1, 20.0)
 
 
+def test_impossible_measures_are_left_out_and_versions_not_mixed(spark):
+    bio = spark.createDataFrame(
+        [(1, "Ann", "Male", 1.0, "80", "FRA"), (1, "Bea", "Female", 180.0, "7075", None), (1, None, "Female", None, None, "AUT")],
+        "athlete_id long, name string, sex string, height double, weight string, country_noc string",
+    )
+    events = spark.createDataFrame([(1, "Judo", 1, 1, None)], "athlete_id long, sport string, edition_id long, result_id long, medal string")
+    row = physique.athlete_profile(events, bio).first()
+    assert (row.name, row.sex, row.country_noc, row.height, row.weight) == ("Ann", "Male", "FRA", 180.0, 80.0)
+    assert physique.bmi_by_sport_sex(events, bio).count() == 0
+
+
+def test_frequent_events_with_more_events_than_counters(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TRACKED_EVENTS", 200)
+    rows = spark.range(10_000).select(
+        F.when(F.col("id") % 10 != 0, "Judo").alias("sport"),
+        F.when(F.col("id") % 10 < 9, F.col("id").cast("string")).alias("event"),
+    )
+    (found,) = sketches.approx_frequent_events(rows).collect()
+    assert (found.sport, found.event) == ("Judo", None)
+    assert abs(found.rows_estimate - 1000) < 200
+
+
 def test_team_medal_counts_once_in_the_medal_table(spark):
     events = [(1, "FRA", 10, 1, "Gold"), (1, "FRA", 10, 2, "Gold"), (1, "FRA", 11, 1, " Silver"), (1, "GER", 10, 3, "nan"), (2, "FRA", 12, 1, "gold")]
     df = spark.createDataFrame(events, "edition_id long, country_noc string, result_id long, athlete_id long, medal string")
