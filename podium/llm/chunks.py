@@ -130,7 +130,7 @@ def answer(
     """Answer the questions of each bucket together; the answers are written as a table.
 
     ``function`` gets the arrays of every chunk's question and returns a payload
-    for each, and numbers to be summed over all buckets (see ``summed_stats``).
+    for each, and numbers about the bucket (see ``bucket_stats``).
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -146,9 +146,12 @@ def answer(
     return staged(questions.groupBy("bucket").applyInArrow(run, ROW), "answers")
 
 
-def summed_stats(answers: DataFrame, size: int) -> np.ndarray:
-    """The numbers that buckets reported, summed; one short row per bucket is read."""
-    total = np.zeros(size, np.int64)
+def bucket_stats(answers: DataFrame) -> Iterator[np.ndarray]:
+    """The numbers that each bucket reported; one short row per bucket is read."""
     for row in answers.filter("stats IS NOT NULL").select("stats").toLocalIterator():
-        total += np.frombuffer(row.stats, "<i8")
-    return total
+        yield np.frombuffer(row.stats, "<i8")
+
+
+def summed_stats(answers: DataFrame, size: int) -> np.ndarray:
+    """The numbers that buckets reported, summed."""
+    return sum(bucket_stats(answers), np.zeros(size, np.int64))

@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
-from podium.llm.katz import Discounts, katz_scores
+from podium.llm.chunks import cuts, unpack_arrays
+from podium.llm.katz import Discounts, PairGroups, Tokens, count_words, katz_scores
 
 
 def words_of(text):
@@ -49,10 +51,11 @@ def texts():
     return {i: t for i, t in enumerate([None, "", " \n\t", "A B\x0bÉ\xa0é", "new words only", "a " * 5000, *made, *made[:9]])}
 
 
-def test_scores_equal_a_plain_model(spark, texts):
+@pytest.mark.parametrize("options", [{}, {"part_tokens": 40}])
+def test_scores_equal_a_plain_model(spark, texts, options):
     training = lambda d: d % 4 != 1
     df = spark.createDataFrame([(d, t, 0.5) for d, t in texts.items()], "doc_id long, text string, score double")
-    got = {r.doc_id: r for r in katz_scores(df.repartition(6), training).collect()}
+    got = {r.doc_id: r for r in katz_scores(df.repartition(6), training, **options).collect()}
     model = SlowKatz([t for d, t in texts.items() if d % 4 != 1])
     assert set(got) == set(texts)
     for d, text in texts.items():
@@ -67,6 +70,18 @@ def test_scores_equal_a_plain_model(spark, texts):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_pairs_of_a_frequent_word_are_spread():
+    text = " ".join(f"the w{i}" for i in range(20000)).encode()
+    head = np.array([1, 7, len(text)], "<i8").tobytes()
+    tokens = Tokens(zstandard.ZstdCompressor().compress(head + text), lambda d: True)
+    counts = np.bincount(tokens.word)
+    (told,), _ = count_words([[tokens.hashes, counts, 0 * counts]], 1000)
+    _, parts = unpack_arrays(told)
+    groups = PairGroups(tokens, tokens.pairs()[0], parts)
+    assert groups.size.sum() == 40001 and groups.size.max() < 1200
+    assert np.diff(cuts(groups.key[groups.split], 8)).min() > 0
+
+
 def test_probabilities_sum_to_one(texts):
     model = SlowKatz(texts.values())
     for h in (b"", b"a", b"w7", b"never"):
