@@ -4,7 +4,9 @@ A byte goes if a string of 50 bytes that covers it also starts in a document
 with a smaller id.  Every string of 50 bytes has an anchor, the 16 bytes in it
 with the smallest hash, so equal strings have equal anchors.  Only strings
 around anchors that occur in several documents are sent on, and a suffix sort
-of their positions finds the equal ones.
+of their positions finds the equal ones.  Strings with the same anchor are
+compared in one place, unless the anchor is crowded: then each distinct string
+goes where its own hash says.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ PLACE_BITS = np.uint64(32)
 CHUNK_BYTES = 4 << 20
 # Anchors are found in pieces, as that takes about 60 bytes of memory per byte.
 PIECE_BYTES = 1 << 19
+# An anchor with more runs than this is crowded; a run can bring 35 strings.
+CROWDED_RUNS = 1 << 14
 
 
 class Anchors:
@@ -74,24 +78,25 @@ def anchor_runs(text: np.ndarray, at: int, ends: np.ndarray) -> list[np.ndarray]
     return [first + at, np.diff(begins, append=len(starts)), doc, place[begins] - first, spread]
 
 
-def several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys, and whether each occurs with more than one document."""
+def several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, whether each occurs with more than one document, and how often it occurs."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
     last = np.append(begins[1:], len(keys)) - 1
-    return keys[begins], docs[begins] != docs[last]
+    return keys[begins], docs[begins] != docs[last], last - begins + 1
 
 
 class Contexts:
     """The distinct texts around the repeated anchors of a chunk.
 
     A context is the text from a run's first start to the end of its last
-    string.  ``of_run`` gives the context of each run in ``runs``.
+    string.  ``of_run`` gives the context of each run in ``runs``, and
+    ``crowded`` tells which contexts have a crowded anchor.
     """
 
     def __init__(self, anchors: Anchors, text: np.ndarray, ids: np.ndarray, repeated: np.ndarray):
-        self.runs = np.flatnonzero(repeated)
+        self.runs = np.flatnonzero(repeated > 0)
         first, count = anchors.first[self.runs], anchors.count[self.runs]
         width = REACH + LENGTH + 1
         padded = np.concatenate([text, np.zeros(width, np.uint8)])
@@ -110,19 +115,64 @@ class Contexts:
         self.of_run[order] = np.cumsum(new) - 1
         picked = order[new]
         self.hash = anchors.hash[self.runs][picked]
+        self.crowded = repeated[self.runs][picked] > 1
         self.count = count[picked]
         self.text = windows[first[picked]][inside[picked]]
         self.lowest = np.full(len(picked), np.iinfo(np.int64).max)
         np.minimum.at(self.lowest, self.of_run, ids[anchors.doc[self.runs]])
 
 
-def repeated_anchors(questions: list[list[np.ndarray]]) -> tuple[list[bytes], None]:
-    """Whether each anchor hash occurs in several chunks, or documents of one."""
+class Strings:
+    """The distinct strings of a chunk's contexts with crowded anchors, in the order of their hashes.
+
+    ``lowest`` is the smallest document id of each, ``of_context`` gives the
+    string at each start in the contexts, and ``own`` that context's smallest id.
+    """
+
+    def __init__(self, found: Contexts):
+        sizes = found.count + LENGTH - 1
+        text, count = found.text[np.repeat(found.crowded, sizes)], found.count[found.crowded].astype(np.int64)
+        starts = string_starts(count)
+        self.own = np.repeat(found.lowest[found.crowded], count)
+        self.of_context = np.empty(len(starts), np.int64)
+        self.hash, self.lowest, self.text = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint8)
+        if len(starts):
+            order, begins = sort_positions(text, starts, LENGTH)
+            example = starts[order[begins]]
+            hashes = string_hashes(text, example)
+            by_hash = np.argsort(hashes, kind="stable")
+            rank = np.empty(len(by_hash), np.int64)
+            rank[by_hash] = np.arange(len(by_hash))
+            self.of_context[order] = np.repeat(rank, np.diff(begins, append=len(order)))
+            self.hash, self.lowest = hashes[by_hash], np.minimum.reduceat(self.own[order], begins)[by_hash]
+            self.text = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[example[by_hash]].reshape(-1)
+
+
+def string_starts(counts: np.ndarray) -> np.ndarray:
+    """Places of all strings in joined contexts that have so many each."""
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    sizes = counts + LENGTH - 1
+    return np.repeat(np.cumsum(sizes) - sizes, counts) + number
+
+
+def string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the whole strings at ``starts``."""
+    eights, hashes = np.lib.stride_tricks.sliding_window_view(text, 8), np.zeros(len(starts), np.uint64)
+    for at in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        hashes = (hashes ^ eights[starts + at].view("<u8").reshape(-1)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def repeated_anchors(questions: list[list[np.ndarray]], crowded_runs: int) -> tuple[list[bytes], None]:
+    """1 for each anchor hash that occurs in several chunks, or documents of one; 2 if it is crowded too."""
     hashes = np.concatenate([q[0] for q in questions])
     _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     several = np.zeros(len(counts), bool)
     np.logical_or.at(several, inverse, np.concatenate([q[1] for q in questions]).astype(bool))
-    found = (several | (counts > 1))[inverse].astype(np.uint8)
+    several |= counts > 1
+    runs = np.bincount(inverse, np.concatenate([q[2] for q in questions]))
+    found = (several.astype(np.uint8) + (several & (runs > crowded_runs)))[inverse].astype(np.uint8)
     return [pack_arrays(x) for x in np.split(found, np.cumsum([len(q[0]) for q in questions])[:-1])], None
 
 
@@ -131,9 +181,7 @@ def earlier_strings(questions: list[list[np.ndarray]]) -> tuple[list[bytes], Non
     counts = np.concatenate([q[0] for q in questions]).astype(np.int64)
     lowest = np.concatenate([q[1] for q in questions])
     text = np.concatenate([q[2] for q in questions])
-    sizes = counts + LENGTH - 1
-    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = np.repeat(np.cumsum(sizes) - sizes, counts) + number
+    starts = string_starts(counts)
     own = np.repeat(lowest, counts)
     found = np.zeros(len(starts), np.uint8)
     if len(starts):
@@ -144,7 +192,7 @@ def earlier_strings(questions: list[list[np.ndarray]]) -> tuple[list[bytes], Non
     return [pack_arrays(x) for x in np.split(found, ends)], None
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
     """What is left of every document without passages of earlier ones.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (maximal removed runs),
@@ -166,24 +214,31 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         known = np.unique(anchors.hash)
         (repeated,) = joined(row["answers_0"], ["u1"])
         return ids, sizes, text, anchors, Contexts(
-            anchors, text, ids, repeated[np.searchsorted(known, anchors.hash)].astype(bool)
+            anchors, text, ids, repeated[np.searchsorted(known, anchors.hash)]
         )
 
     def ask_anchors(row):
         ids, _, _, anchors = read(row)
-        hashes, several = several_documents(anchors.hash, ids[anchors.doc])
+        hashes, several, runs = several_documents(anchors.hash, ids[anchors.doc])
         bounds = cuts(hashes, buckets)
         for b in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[b], bounds[b + 1])
-            yield int(b), pack_arrays(hashes[part], several[part].astype(np.uint8))
+            yield int(b), pack_arrays(hashes[part], several[part].astype(np.uint8), runs[part].astype(np.uint32))
 
     def ask_strings(row):
         *_, found = contexts(row)
-        bounds, ends = cuts(found.hash, buckets), np.concatenate([[0], np.cumsum(found.count + LENGTH - 1)])
+        strings, plain = Strings(found), ~found.crowded
+        text = found.text[np.repeat(plain, found.count + LENGTH - 1)]
+        yield from asked(0, found.hash[plain], found.count[plain], found.lowest[plain], text)
+        yield from asked(buckets, strings.hash, np.ones(len(strings.hash), np.int64), strings.lowest, strings.text)
+
+    def asked(first_bucket, hashes, counts, lowest, text):
+        bounds, ends = cuts(hashes, buckets), np.concatenate([[0], np.cumsum(counts + LENGTH - 1)])
         for b in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[b], bounds[b + 1])
-            text = found.text[ends[part.start] : ends[part.stop]]
-            yield int(b), pack_arrays(found.count[part].astype(np.uint8), found.lowest[part], text)
+            yield first_bucket + int(b), pack_arrays(
+                counts[part].astype(np.uint8), lowest[part], text[ends[part.start] : ends[part.stop]]
+            )
 
     def remove(batches):
         for batch in batches:
@@ -191,9 +246,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 ids, sizes, text, anchors, found = contexts(row)
                 (earlier,) = joined(row["answers_1"], ["u1"])
-                yield removed_rows(ids, sizes, text, anchors, found, earlier)
+                yield removed_rows(ids, sizes, text, anchors, found, earlier_in_contexts(found, earlier))
 
-    repeated = answer(ask(chunks, ask_anchors), repeated_anchors)
+    repeated = answer(ask(chunks, ask_anchors), lambda questions: repeated_anchors(questions, crowded_runs))
     earlier = answer(ask(with_answers(chunks, repeated), ask_strings), earlier_strings)
     return map_batches(
         with_answers(chunks, repeated, earlier),
@@ -202,13 +257,27 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
 
 
+def earlier_in_contexts(found: Contexts, answers: np.ndarray) -> np.ndarray:
+    """For each string of each context, whether it starts in a document before the context's own.
+
+    ``answers`` has the strings of plain contexts first, then those of ``Strings``.
+    """
+    strings, crowded = Strings(found), np.repeat(found.crowded, found.count)
+    plain = len(crowded) - len(strings.own)
+    earlier = np.empty(len(crowded), bool)
+    earlier[~crowded] = answers[:plain]
+    of = strings.of_context
+    earlier[crowded] = answers[plain:].astype(bool)[of] | (strings.lowest[of] < strings.own)
+    return earlier
+
+
 def removed_rows(ids, sizes, text, anchors: Anchors, found: Contexts, earlier: np.ndarray) -> dict:
     """Result columns of one chunk's documents."""
     count, first = anchors.count[found.runs], anchors.first[found.runs]
     number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     answers_at = (np.cumsum(found.count) - found.count)[found.of_run]
     later = ids[anchors.doc[found.runs]] > found.lowest[found.of_run]
-    goes = np.repeat(later, count) | earlier[np.repeat(answers_at, count) + number].astype(bool)
+    goes = np.repeat(later, count) | earlier[np.repeat(answers_at, count) + number]
     starts = np.repeat(first, count)[goes] + number[goes]
     cover = np.zeros(len(text) + 1, np.int32)
     cover[starts] += 1

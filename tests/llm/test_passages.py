@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from podium.llm import chunks, passages
 from podium.llm.passages import remove_repeats
@@ -26,9 +27,9 @@ def removed(texts):
     return out
 
 
-def check(spark, texts):
+def check(spark, texts, **options):
     df = spark.createDataFrame([(d, t, "other") for d, t in texts], "doc_id long, text string, kept string")
-    got = remove_repeats(df.repartition(5)).collect()
+    got = remove_repeats(df.repartition(5), **options).collect()
     assert len(got) == len(texts)
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == removed(texts)
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
@@ -45,7 +46,8 @@ def test_pieces_of_a_text_have_the_anchors_of_the_whole(monkeypatch):
     assert starts(passages.Anchors(sizes, text)) == want
 
 
-def test_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"crowded_runs": 0}, {"crowded_runs": 12}])
+def test_passages_equal_brute_force(spark, options):
     rng = random.Random(3)
     piece = lambda n, letters="abcdefghij é": "".join(rng.choices(letters, k=n))
     shared = [piece(n) for n in (49, 50, 51, 80, 300)]
@@ -59,7 +61,25 @@ def test_passages_equal_brute_force(spark):
         texts.append("".join(parts))
     texts += [texts[20] + "\0" * 60, "\0" * 70, texts[20]]
     order = rng.sample(range(-20, 200), len(texts))
-    check(spark, list(zip(order, texts)))
+    check(spark, list(zip(order, texts)), **options)
+
+
+def test_strings_around_a_crowded_anchor_are_spread():
+    rng = random.Random(4)
+    line = "Permission is granted to copy this text, free of charge"
+    texts = ["".join(rng.choices("abcdefgh ", k=60)) + line + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(500)]
+    text, sizes = np.frombuffer("".join(texts).encode(), np.uint8), np.array([len(t) for t in texts])
+    anchors = passages.Anchors(sizes, text)
+    hashes, several, runs = passages.several_documents(anchors.hash, anchors.doc)
+    (told,), _ = passages.repeated_anchors([[hashes, several, runs]], 400)
+    (repeated,) = chunks.unpack_arrays(told)
+    found = passages.Contexts(anchors, text, np.arange(500), repeated[np.searchsorted(hashes, anchors.hash)])
+    assert found.crowded.sum() > 500
+    strings = passages.Strings(found)
+    distinct = {bytes(s) for s in strings.text.reshape(-1, 50)}
+    assert len(distinct) == len(strings.hash) == len(np.unique(strings.hash))
+    shares = np.diff(chunks.cuts(strings.hash, 8)) / len(distinct)
+    assert 0.1 < shares.min() and shares.max() < 0.15
 
 
 def test_empty_table_and_single_document(spark):
