@@ -1,7 +1,7 @@
 """Deep-shallow sorting of text positions by the bytes that follow them.
 
-The first bytes order most positions (shallow, a multikey quicksort on words of
-eight bytes).  Groups that share them are put into blind tries (deep): a trie
+The first bytes order most positions (shallow, one sort by two words of eight
+bytes).  Groups that share them are put into blind tries (deep): a trie
 compares each position with one member of its group only, and branches on the
 place and value of the first difference.  All tries grow a level at a time.
 """
