@@ -21,6 +21,10 @@ CLOSING = b".,;:!?%$&*#"
 # Lower-case letters that normalisation leaves as they are.
 PLAIN_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
+# Texts with one of these are not put in lower case before the tokenizer does
+# it: special strings, and first bytes of the combining marks U+0300 to U+036F.
+AS_WRITTEN = (b"<|", b"\xcc", b"\xcd")
+
 
 def file_digest(content: str | bytes) -> str:
     """Name of a tokenizer version: the SHA-256 of its file."""
@@ -115,8 +119,9 @@ class TextEncoder:
         if self.words is None:
             return id_bytes(self.ids(text))
         raw = text.encode("utf-8")
-        # Special strings are matched in the case they are written in.
-        raw = raw if b"<|" in raw else raw.lower()
+        # Special strings are matched in the case they are written in, and some
+        # combining marks join a small letter but not its capital.
+        raw = raw if any(map(raw.__contains__, AS_WRITTEN)) else raw.lower()
         return b"".join(map(self.words.__getitem__, raw.split()))
 
 

@@ -16,7 +16,7 @@ from podium.session import run_dir
 TEXTS = [
     None, "", "   \n\t ", "It's what they'd say, isn't it?", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "É é é ÀB ß ÿ",
     "x\x1cy\x1f z\x85w\xa0v", "ΟΔΟΣ ΣΑΣ, İstanbul!", "don't. 12.5% $$$ co-op|| the.*** a,b!?", "Don't", "ab 'S 'LL the" * 40, "日本語 text 🙂🙂.",
-    "Don't", "end.́ x", "''' 'tis' rock'n'roll",
+    "Don't", "end.́ x", "''' 'tis' rock'n'roll", "J\u030c aH\u0331. T\u0308 W\u030a Y\u030a J\u0323\u030c T\u0344 Plain",
 ]
 
 
