@@ -8,7 +8,9 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontaminate, katz, mixing, passages, quality, simhash, token_counts, token_files, topk
+from podium.llm import (
+    collocations, decontaminate, katz, main_text, mixing, passages, quality, simhash, token_counts, token_files, topk,
+)
 from podium.session import run_dir
 from podium.sources.tables import read_table
 
@@ -89,3 +91,13 @@ def in_training_fold(doc_id: int) -> bool:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, from a model that has not seen fold 1."""
     return katz.katz_scores(read_table(spark, folder, "documents"), in_training_fold)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and the like."""
+    return main_text.main_texts(read_table(spark, folder, "pages"), main_text.fit_main_text(spark))
