@@ -1,7 +1,11 @@
 """Occurrence counts of short phrases, gathered in tries of hash containers.
 
+A frequent phrase has frequent words only, so words are counted first, and a
+filter of fixed size tells rare ones, which no phrase may hold.  The more words
+a corpus has, the more rare ones pass; that costs time but changes no count.
+
 A task numbers the words it meets and counts, for every word occurrence, the
-phrase of up to four words that starts there.  Counts live in a shallow trie
+phrase of two to four words that starts there.  Counts live in a shallow trie
 over word numbers whose leaves are hash containers; a container that grows
 large bursts into one per next word.  A full trie is spilled whole: the counts
 of its subtrees, sorted, are cut into partitions by the hash of the phrase, so
@@ -12,16 +16,16 @@ words are.
 from __future__ import annotations
 
 import json
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import xxhash
 
 from podium.llm.chunks import pack_arrays, unpack_arrays
 
-LONGEST = 4
+SHORTEST, LONGEST = 2, 4
 # Three word numbers fit into one 64-bit key.
 WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
@@ -32,31 +36,69 @@ CAPACITY = 1 << 20
 # Entries of a container before it bursts.
 BURST = 1 << 14
 
+# Bits of the filter of frequent words.
+FILTER_BITS = 26
+
 # Separators become a byte that UTF-8 text never holds; only A to Z change case.
 BREAK = b"\xff"
-FOLD = bytes.maketrans(
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0a\x0b\x0c\x0d", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10
-)
+CAPITALS, SMALL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
+SEPARATORS = b".,;:!?\x0a\x0b\x0c\x0d"
+FOLD = bytes.maketrans(CAPITALS + SEPARATORS, SMALL + BREAK * len(SEPARATORS))
+FOLD_WORDS = bytes.maketrans(CAPITALS + SEPARATORS, SMALL + b" " * len(SEPARATORS))
+
+
+def word_hash(lang: str, word: bytes) -> int:
+    """The hash that Spark's ``xxhash64(lang, word)`` gives, unsigned."""
+    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang, 42))
+
+
+class WordCounter:
+    """Occurrences of the words of each language; the empty word counts them all."""
+
+    def __init__(self, capacity: int = CAPACITY):
+        self.capacity, self.counts = capacity, {}
+
+    def add_text(self, lang: str, text: str) -> bool:
+        """Count a text's words; true if the counter is full."""
+        words = text.encode("utf-8").translate(FOLD_WORDS).split()
+        counts = self.counts.setdefault(lang, Counter())
+        counts.update(words)
+        counts[b""] += len(words)
+        return sum(map(len, self.counts.values())) > self.capacity
+
+    def spill(self) -> Iterator[dict[str, list]]:
+        """The counts as columns; the counter is empty afterwards."""
+        for lang, counts in self.counts.items():
+            words = [word.decode("utf-8") for word in counts]
+            yield {"lang": [lang] * len(words), "word": words, "n": list(counts.values())}
+        self.counts = {}
 
 
 class Numbers(dict):
-    """Word numbers of one language; a new word gets the next number of the trie."""
+    """Word numbers of one language; a new word gets the next number of the trie, a rare one 0."""
 
-    def __init__(self, lang: str, names: list[tuple[str, bytes]]):
+    def __init__(self, lang: str, names: list[tuple[str, bytes]], frequent: np.ndarray):
         super().__init__({BREAK: 0})
-        self.lang, self.names = lang, names
+        self.lang, self.names, self.frequent = lang, names, frequent
 
     def __missing__(self, word: bytes) -> int:
+        bit = word_hash(self.lang, word) & ((1 << FILTER_BITS) - 1)
+        if not int(self.frequent[bit >> 6]) >> (bit & 63) & 1:
+            self[word] = 0
+            return 0
         number = self[word] = len(self.names)
         self.names.append((self.lang, word))
         return number
 
 
 class PhraseTrie:
-    """Counts of the phrases of up to four words that start at each word occurrence."""
+    """Counts of the phrases of frequent words that start at each word occurrence.
+
+    ``frequent`` is the filter as 64-bit cells.
+    """
 
-    def __init__(self, capacity: int = CAPACITY, burst: int = BURST):
-        self.capacity, self.burst = capacity, burst
+    def __init__(self, frequent: np.ndarray, capacity: int = CAPACITY, burst: int = BURST):
+        self.frequent, self.capacity, self.burst = frequent, capacity, burst
         self.clear()
 
     def clear(self) -> None:
@@ -70,7 +112,7 @@ class PhraseTrie:
             if len(self.names) + SLAB + LONGEST > WORD_MASK or self.entries >= self.capacity:
                 self.insert_waiting()
                 yield
-            numbers = self.numbers.get(lang) or self.numbers.setdefault(lang, Numbers(lang, self.names))
+            numbers = self.numbers.get(lang) or self.numbers.setdefault(lang, Numbers(lang, self.names, self.frequent))
             # A slab looks ahead as far as its last phrase reaches.
             part = tokens[at : at + SLAB + LONGEST - 1]
             size = min(len(part), SLAB)
@@ -80,7 +122,8 @@ class PhraseTrie:
             third = np.where(second > 0, ids[2 : size + 2], 0)
             fourth = np.where(third > 0, ids[3 : size + 3], 0)
             first, rest = ids[:size], second << 2 * WORD_BITS | third << WORD_BITS | fourth
-            self.waiting.append((first[first > 0], rest[first > 0]))
+            phrases = (first > 0) & (second > 0)
+            self.waiting.append((first[phrases], rest[phrases]))
             self.n_waiting += size
             if self.n_waiting >= SLAB:
                 self.insert_waiting()
@@ -100,21 +143,22 @@ class PhraseTrie:
         for head, a, b in zip(heads[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(heads)]):
             child = node.get(head)
             if child is None:
-                child = node[head] = Counter()
-            if not isinstance(child, Counter):
+                child = node[head] = {}
+            if type(child) is Burst:
                 self.insert(child, keys[a:b] >> 2 * WORD_BITS, keys[a:b] & ((1 << 2 * WORD_BITS) - 1))
                 continue
             before = len(child)
-            child.update(listed[a:b])
+            for key in listed[a:b]:
+                child[key] = child.get(key, 0) + 1
             self.entries += len(child) - before
             if len(child) > self.burst and node is self.root:
-                node[head] = burst(child)
+                node[head] = Burst(child)
 
     def subtrees(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, packed next words and count of every entry, sorted."""
         heads, above, leaves = [], [], []
         for first, child in self.root.items():
-            for second, leaf in [(0, child)] if isinstance(child, Counter) else child.items():
+            for second, leaf in child.items() if type(child) is Burst else [(0, child)]:
                 heads.append(first)
                 above.append(second << 2 * WORD_BITS)
                 leaves.append(leaf)
@@ -130,43 +174,44 @@ class PhraseTrie:
         """(partition, sorted run) of all counts; the trie is empty afterwards."""
         self.insert_waiting()
         first, rest, counts = self.subtrees()
-        langs = sorted({lang for lang, _ in self.names[1:]})
-        hashes = np.array([zlib.crc32(word, zlib.crc32(lang.encode())) for lang, word in self.names], np.uint64)
-        levels = [phrase_level(first, rest, counts, size) for size in range(1, LONGEST + 1)]
+        dictionary = Dictionary(self.names)
+        hashes = np.array([word_hash(*name) for name in self.names], np.uint64)
+        levels = [phrase_level(first, rest, counts, size) for size in range(SHORTEST, LONGEST + 1)]
         cuts = []
         for ids, _ in levels:
             mixed = np.zeros(len(ids), np.uint64)
             for column in ids.T:
                 mixed = (mixed ^ hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(32)
-            place = (mixed % np.uint64(partitions)).astype(np.int64)
+            place = (mixed % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
             order = np.argsort(place, kind="stable")
             cuts.append((order, np.searchsorted(place[order], np.arange(partitions + 1))))
-        local = np.zeros(len(self.names), np.int64)
         for p in range(partitions):
             parts = [(ids[o[c[p] : c[p + 1]]], n[o[c[p] : c[p + 1]]]) for (ids, n), (o, c) in zip(levels, cuts)]
-            used = np.unique(np.concatenate([ids.reshape(-1) for ids, _ in parts]))
+            local = np.zeros(len(self.names), np.int64)
+            for ids, _ in parts:
+                local[ids] = 1
+            used = np.flatnonzero(local)
             if len(used):
                 local[used] = np.arange(len(used))
-                names = [self.names[i] for i in used.tolist()]
-                yield p, pack_run(langs, names, [(local[ids], n) for ids, n in parts])
+                yield p, pack_arrays(*dictionary.part(used), *run_arrays([(local[ids], n) for ids, n in parts]))
         self.clear()
 
 
-def burst(container: Counter) -> dict[int, Counter]:
-    """One container per next word."""
-    children: dict[int, Counter] = {}
-    for key, count in container.items():
-        children.setdefault(key >> 2 * WORD_BITS, Counter())[key & ((1 << 2 * WORD_BITS) - 1)] = count
-    return children
+class Burst(dict):
+    """What a container turns into: one container per next word."""
+
+    def __init__(self, container: dict[int, int]):
+        super().__init__()
+        for key, count in container.items():
+            self.setdefault(key >> 2 * WORD_BITS, {})[key & ((1 << 2 * WORD_BITS) - 1)] = count
 
 
 def phrase_level(first: np.ndarray, rest: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers and counts of the distinct phrases of ``size`` words at the start of sorted entries."""
-    shift = WORD_BITS * (LONGEST - size)
-    head = rest >> shift
-    whole = np.flatnonzero((head & WORD_MASK) > 0) if size > 1 else np.arange(len(first))
-    first, head = first[whole], head[whole] if size > 1 else np.zeros(len(whole), np.int64)
+    head = rest >> WORD_BITS * (LONGEST - size)
+    whole = np.flatnonzero((head & WORD_MASK) > 0)
+    first, head = first[whole], head[whole]
     if not len(first):
         return np.empty((0, size), np.int64), np.empty(0, np.int64)
     begins = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (head[1:] != head[:-1])]))
@@ -174,42 +219,44 @@ def phrase_level(first: np.ndarray, rest: np.ndarray, counts: np.ndarray, size:
     return np.stack(columns, axis=1), np.add.reduceat(counts[whole], begins)
 
 
-def pack_run(langs: list[str], names: list[tuple[str, bytes]], parts: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-    """A sorted run: its languages, its words, then the words and counts of each phrase length."""
-    number = {lang: i for i, lang in enumerate(langs)}
-    arrays = [
-        np.frombuffer(json.dumps(langs).encode(), np.uint8),
-        np.array([number[lang] for lang, _ in names], np.uint32),
-        np.frombuffer(b"\n".join(word for _, word in names), np.uint8),
-    ]
-    for ids, counts in parts:
-        arrays += [column.astype(np.uint32) for column in ids.T] + [counts]
-    return pack_arrays(*arrays)
+class Dictionary:
+    """Words as one array of bytes, each ended by a line feed, to cut parts from."""
 
+    def __init__(self, names: list[tuple[str, bytes]]):
+        numbers = {lang: i for i, lang in enumerate(dict.fromkeys(lang for lang, _ in names))}
+        self.langs = np.frombuffer(json.dumps(list(numbers)).encode(), np.uint8)
+        self.of_word = np.array([numbers[lang] for lang, _ in names], np.uint32)
+        self.text = np.frombuffer(b"\n".join([word for _, word in names] + [b""]), np.uint8)
+        self.starts = np.concatenate([[0], np.flatnonzero(self.text == 10) + 1])
+        self.sizes = np.diff(self.starts)
 
-def merged_counts(runs: list[bytes], least: int) -> Iterator[tuple[int, list[str], list[str], np.ndarray]]:
-    """Phrase length, languages, phrases and counts of all phrases of a partition seen ``least`` times.
+    def part(self, words: np.ndarray) -> list[np.ndarray]:
+        """The languages, the language of each word, and the words."""
+        starts, sizes = self.starts[words], self.sizes[words]
+        places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return [self.langs, self.of_word[words], self.text[places]]
 
-    Length 0 holds the number of word occurrences of each language.
-    """
+
+def run_arrays(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """The words and counts of each phrase length."""
+    return [array for ids, counts in parts for array in (*ids.T.astype(np.uint32), counts)]
+
+
+def merged_counts(runs: list[bytes], least: int) -> Iterator[tuple[list[str], list[str], np.ndarray]]:
+    """Languages, phrases and counts, by phrase length, of all phrases of a partition seen ``least`` times."""
     numbers: dict[tuple[str, bytes], int] = {}
-    levels: list[list[list[np.ndarray]]] = [[] for _ in range(LONGEST)]
+    levels: dict[int, list[list[np.ndarray]]] = {size: [] for size in range(SHORTEST, LONGEST + 1)}
     for run in runs:
         langs, of_word, words, *arrays = unpack_arrays(run)
         listed = json.loads(langs.tobytes())
         names = zip([listed[i] for i in of_word.tolist()], words.tobytes().split(b"\n"))
         ids = np.array([numbers.setdefault(name, len(numbers)) for name in names], np.int64)
-        for size, level in enumerate(levels, 1):
+        for size, level in levels.items():
             level.append([ids[column] for column in arrays[:size]] + [arrays[size]])
             arrays = arrays[size + 1 :]
     names = list(numbers)
-    langs = {lang: i for i, lang in enumerate(dict.fromkeys(lang for lang, _ in names))}
-    for size, level in enumerate(levels, 1):
+    for size, level in levels.items():
         *columns, counts = map(np.concatenate, zip(*level))
-        if size == 1:
-            of_word = np.array([langs[lang] for lang, _ in names], np.int64)
-            totals = np.bincount(of_word[columns[0]], counts, len(langs)).astype(np.int64)
-            yield 0, list(langs), [""] * len(langs), totals
         order = np.lexsort(columns[::-1])
         columns = [column[order] for column in columns]
         new = np.arange(len(order)) == 0
@@ -219,4 +266,4 @@ def merged_counts(runs: list[bytes], least: int) -> Iterator[tuple[int, list[str
         total = np.add.reduceat(counts[order], begins) if len(begins) else counts
         columns = [column[begins[total >= least]].tolist() for column in columns]
         phrases = [b" ".join(names[i][1] for i in phrase).decode("utf-8") for phrase in zip(*columns)]
-        yield size, [names[i][0] for i in columns[0]], phrases, total[total >= least]
+        yield [names[i][0] for i in columns[0]], phrases, total[total >= least]
