@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from podium.plans import lake as lake_plans
 from podium.plans import outliers, versions
 from podium.session import run_dir
-from podium.sources.snapshots import VersionedTable
 from podium.sources.topics import RECORD_SCHEMA, Topic
 from podium.streaming import athletes
 from podium.streaming import lake as lake_stream
@@ -61,8 +60,7 @@ def test_averages_use_the_measures_of_the_time(spark):
 def test_revised_averages_follow_changes_in_any_order(spark):
     """Changes arrive newest first, one at a time and over a restart; results come in between."""
     base = run_dir(spark, "test-revised")
-    table = lambda name, *keys: VersionedTable(f"{base}/{name}", keys)
-    averages, people = table("averages", "sport"), table("people", "athlete_id")
+    people, sums = athletes.athlete_table(f"{base}/people"), athletes.sum_table(f"{base}/sums")
     results, changes = Topic("r", path=f"{base}/r"), Topic("c", path=f"{base}/c")
     late_deletion = [message(8, 90, "2", None)]
     for arriving in ([CHANGES[3:] + late_deletion, RESULTS[:1]], [CHANGES[:3], RESULTS[1:]]):
@@ -71,9 +69,10 @@ def test_revised_averages_follow_changes_in_any_order(spark):
                 spark.createDataFrame([record], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(topic.path)
         run = StreamRun(f"{base}/checkpoint", max_segments_per_trigger=3)
         athletes.stream_revised_averages(
-            spark, results, changes, table("counts", *athletes.FACT_COLUMNS), people, averages, run
+            spark, results, changes, athletes.count_table(f"{base}/counts"), people, sums, run
         )
-    assert [(r.sport, r.sex, r.avg_height) for r in averages.read(spark).collect()] == [("Judo", "Male", 180.0)]
+    averages = athletes.revised_averages(sums.read(spark))
+    assert [(r.sport, r.sex, r.avg_height) for r in averages.collect()] == [("Judo", "Male", 180.0)]
     assert [r.athlete_id for r in versions.current_athletes(people.read(spark)).collect()] == [1]
 
 
