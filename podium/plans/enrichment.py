@@ -29,7 +29,6 @@ from podium.functions.nulls import nan_to_null, sentinel_to_null
 from podium.functions.time import as_of_literal
 from podium.operators.aggregates import mean_of, observe_rows, pair_group_means
 from podium.operators.columns import filter_required
-from podium.operators.joins import salted_join
 from podium.sources.jdbc import AppendTable
 from podium.sources.tables import stage
 from podium.sources.topics import Topic
@@ -215,11 +214,10 @@ def enriched_pairs(messages: DataFrame, bio: DataFrame) -> DataFrame:
     """Decoded messages joined to valid bio rows, one row per matching pair.
 
     The pairs are the output, so nothing can be aggregated away first.
-    Athletes that hold a large share of the messages are spread over many
-    tasks (a salted join); Spark broadcasts the bio side instead when its
-    measured size allows it.
+    Adaptive execution splits the join partitions of athletes that hold a large
+    share of the messages, so every message is read and parsed once.
     """
-    return pair_columns(salted_join(pair_facts(messages), pair_dims(bio), "athlete_id"))
+    return pair_columns(pair_facts(messages).join(pair_dims(bio), "athlete_id"))
 
 
 def table_to_topic(results: DataFrame, topic: Topic) -> int | None:

@@ -2,7 +2,8 @@
 
 Every layer gains one ``batch_id`` partition per refresh, which a refresh that
 runs again after a failure replaces.  Silver takes only rows that it doesn't
-hold yet.  Silver never loses rows, so gold's sums only grow: a refresh adds
+hold yet, which an index of row digests tells, so earlier rows are neither read
+nor moved.  Silver never loses rows, so gold's sums only grow: a refresh adds
 the sums of the pairs that its new rows make, and earlier pairs are not joined
 again.
 """
@@ -19,7 +20,9 @@ from podium.functions.casts import integer_literal
 from podium.operators.aggregates import mean_of
 from podium.plans.enrichment import GROUPS
 from podium.plans.lake import BIO, RESULTS, Lake, clean_and_dedup, gold_sums
+from podium.session import run_dir
 from podium.sources.landing import lines_of_kind, parse_lines
+from podium.sources.tables import stage
 from podium.sources.topics import segments_of
 from podium.streaming.jobs import StreamRun, batch_partition, run_available
 
@@ -77,6 +80,22 @@ def parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long").parquet(path)
 
 
+def digested(rows: DataFrame) -> DataFrame:
+    """Rows with their 128-bit ``digest``, in which NULL differs from every text."""
+    whole = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    return rows.withColumn("digest", F.unhex(F.md5(whole)))
+
+
+def unseen(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The digested rows whose digest isn't in the index.
+
+    The index is narrowed to these rows first.  Of a small load Spark then sends
+    the digests to the index, which stays where it is.
+    """
+    seen = index.join(rows.select("digest"), "digest", "left_semi")
+    return rows.join(seen, "digest", "left_anti")
+
+
 def refresh(lines: DataFrame, batch_id: int, lake: Lake) -> None:
     """Load the files of one batch into every layer."""
     spark = lines.sparkSession
@@ -86,15 +105,18 @@ def refresh(lines: DataFrame, batch_id: int, lake: Lake) -> None:
         parts(spark, lake.bronze(table), schema)
         batch_partition(lake.bronze(table))(new_rows(lines, table), batch_id)
         landed = parts(spark, lake.bronze(table), schema).where(F.col("batch_id") == batch_id).drop("batch_id")
-        held = parts(spark, lake.silver(table), schema).where(F.col("batch_id") < batch_id).drop("batch_id")
-        batch_partition(lake.silver(table))(clean_and_dedup(landed).subtract(held), batch_id)
+        index = parts(spark, lake.path("index", table), "digest binary").where(F.col("batch_id") < batch_id)
+        cleaned = stage(digested(clean_and_dedup(landed)), run_dir(spark, "cleaned"))
+        batch_partition(lake.silver(table))(unseen(cleaned, index).select(*landed.columns), batch_id)
         silver = parts(spark, lake.silver(table), schema)
         earlier[table] = silver.where(F.col("batch_id") < batch_id).drop("batch_id")
         added[table] = silver.where(F.col("batch_id") == batch_id).drop("batch_id")
-    # New results meet all athletes, earlier results only the new ones.
+        batch_partition(lake.path("index", table))(digested(added[table]).select("digest"), batch_id)
+    # New results meet all athletes, earlier results only the new ones; others are left out before they are counted.
+    returning = earlier[RESULTS].join(added[BIO].select("athlete_id").distinct(), "athlete_id", "left_semi")
     pairs = [
         gold_sums(added[RESULTS], earlier[BIO].unionByName(added[BIO])),
-        gold_sums(earlier[RESULTS], added[BIO]),
+        gold_sums(returning, added[BIO]),
     ]
     sums = reduce(DataFrame.unionByName, pairs).select(*GROUPS, *SUMS, F.current_timestamp().alias("calculation_ts"))
     path = lake.path("gold", GOLD_SUMS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podium.plans import lake as lake_plans
 from podium.plans import outliers, versions
 from podium.session import run_dir
+from podium.sources.tables import stage
 from podium.sources.topics import RECORD_SCHEMA, Topic
 from podium.streaming import athletes
 from podium.streaming import lake as lake_stream
@@ -96,6 +97,40 @@ def test_lake_increments_equal_one_refresh(spark):
     assert [(r.sport, r.medal, r.avg_height, r.avg_weight) for r in gold] == [("Judo", "Gold", 175.0, 65.0)]
 
 
+def test_refresh_that_runs_again_repeats_nothing(spark):
+    """Made-up failure: the second refresh stops before gold, then runs again."""
+    lake = lake_plans.Lake(f"{run_dir(spark, 'test-again')}/lake")
+    header = "athlete_id,name,sex,born,height,weight,country,country_noc,special_notes"
+    entry = "edition,edition_id,country_noc,sport,event,result_id,athlete,athlete_id,pos,medal,isTeamSport"
+
+    def lines(*files):
+        rows = [(f"landing/{kind}/{n}.csv", i, line) for n, (kind, *text) in enumerate(files) for i, line in enumerate(text, 1)]
+        return spark.createDataFrame(rows, "path string, line_no long, line string")
+
+    people = ("athlete_bio", header, "1,a,Male,,180.0,70,A,AAA,", "1,a,Male,,180.0,70,A,AAA,")
+    more = ("athlete_bio", header, "1,a,Male,,180.0,70,A,AAA,", "2,b,Male,,170.0,None,A,AAA,", "2,b,Male,,170.0,,A,AAA,")
+    results = ("athlete_event_results", entry, "e,1,AAA,Judo,x,1,a,1,1,Gold,False", "e,1,AAA,Judo,x,1,b,2,2,Gold,False")
+    lake_stream.refresh(lines(people, results), 0, lake)
+    for _ in range(2):
+        lake_stream.refresh(lines(more, results), 1, lake)
+    held = spark.read.parquet(lake.silver(lake_plans.BIO))
+    # Silver writes NULL as None, so the last two rows are one.
+    assert sorted((r.athlete_id, r.batch_id) for r in held.collect()) == [(1, 0), (2, 1)]
+    assert spark.read.parquet(lake.silver(lake_plans.RESULTS)).count() == 2
+    assert [(r.avg_height, r.avg_weight) for r in spark.read.parquet(lake.gold).collect()] == [(175.0, 70.0)]
+
+
+def test_known_rows_are_found_without_moving_the_index(spark):
+    base = run_dir(spark, "test-digests")
+    rows = stage(lake_stream.digested(spark.createDataFrame([(1, "a"), (2, None), (3, "")], "k long, t string")), f"{base}/r")
+    known = spark.range(5000).selectExpr("id AS k", "IF(id = 2, NULL, 'a') AS t")
+    index = stage(lake_stream.digested(known).select("digest"), f"{base}/i")
+    found = lake_stream.unseen(rows, index)
+    assert [r.k for r in found.collect()] == [3]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_outliers_lie_three_ranges_outside_the_quartiles(spark):
     people = [(i, "Male", str(170 + i), "70") for i in range(9)] + [(9, "Male", "7075", None), (None, None, "180", "nan")]
     bio = spark.createDataFrame(people, "athlete_id int, sex string, height string, weight string")
