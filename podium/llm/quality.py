@@ -22,8 +22,10 @@ from podium.llm.frames import map_batches, one_by_one, whole_text, worker_model
 # Labelled texts of each class that the fit reads at most: half build the
 # dictionary, half calibrate.  Scoring has no such bound.
 TEXTS_PER_CLASS = 5000
-# Characters of one sample text that a dictionary is built from at most.
-SAMPLE_CHARS = 4000
+# Whole texts are cut into pieces of so many characters; each dictionary is built
+# from so many pieces at most, wherever in their texts they lie.
+PIECE_CHARS = 4000
+PIECES_PER_CLASS = 2500
 DICTIONARY_BYTES = 1_000_000
 LEVEL = 3
 # Added to every length, so that a few bytes more or less don't decide short texts.
@@ -99,7 +101,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = TEXTS_
     """Fit the model on at most ``per_class`` labelled texts of each class.
 
     The sample is the labelled ids with the smallest hashes, the same on every
-    run.  Labels other than 0 and 1 and labels without a document are passed
+    run, and so are the pieces of their texts that build the dictionaries.  Labels other than 0 and 1 and labels without a document are passed
     over.  Without labels of both classes every text scores one half.
     """
     known = labels.select(F.col("doc_id").alias("key"), F.col("quality").cast("int").alias("label"))
@@ -112,7 +114,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = TEXTS_
         .join(F.broadcast(chosen), "key")
         .withColumn("half", F.pmod(F.xxhash64(F.lit(6), "key"), F.lit(2)))
     )
-    pieces = texts.filter("half = 0").select("label", F.substring("text", 1, SAMPLE_CHARS).alias("piece")).toPandas()
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    cuts = texts.filter("half = 0").select("label", "key", F.posexplode(cut).alias("place", "piece"))
+    drawn = F.xxhash64(F.lit(7), "key", "place")
+    pieces = (
+        cuts.filter("label = 1").orderBy(drawn).limit(PIECES_PER_CLASS)
+        .unionByName(cuts.filter("label = 0").orderBy(drawn).limit(PIECES_PER_CLASS))
+        .select("label", "piece")
+        .toPandas()
+    )
     samples = {k: sorted(t.encode("utf-8") for t in pieces["piece"][pieces["label"] == k]) for k in (0, 1)}
     if not samples[0] or not samples[1]:
         return QualityModel(b"", b"")

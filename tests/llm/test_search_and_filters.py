@@ -108,3 +108,12 @@ def test_quality_scores_part_held_out_texts(spark):
     assert kept == {i for i, _, _ in rows if scores[i] >= 0.3}
     blank = quality.fit_quality(df, labels.limit(0))
     assert {r.score for r in quality.quality_scores(df.limit(3), blank).collect()} == {0.5}
+
+
+def test_quality_learns_from_every_part_of_a_text(spark):
+    rng = random.Random(4)
+    # Made-up junk follows 9000 characters that good texts have too.
+    rows = [(i, prose(rng, 2500)[:9000] + (" %%% $$$ ***" * 400 if i % 2 else ""), i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, bad int")
+    model = quality.fit_quality(df, df.select("doc_id", (1 - F.col("bad")).alias("quality")))
+    assert b"%%% $$$" in model.bad and b"%%% $$$" not in model.good
