@@ -64,15 +64,21 @@ class BucketTable:
         return f"{self.path}/rows/version={version}/{BUCKET}={bucket}"
 
     def update(
-        self, spark: SparkSession, changes: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        changes: DataFrame,
+        version: int,
+        combine: Callable[[DataFrame], DataFrame],
+        also: DataFrame | None = None,
     ) -> list[int]:
         """Write version ``version`` and return the buckets it wrote.
 
         ``combine`` gets the rows of the touched buckets together with
-        ``changes`` and returns what the buckets hold from now on.
+        ``changes`` and returns what the buckets hold from now on.  ``also`` has
+        keys whose rows it gets too.
         """
         staged, held = stage(changes, run_dir(spark, "bucket-changes")), self.contents(spark, version)
-        touched = self.touched(staged)
+        touched = sorted({*self.touched(staged), *(self.touched(also) if also is not None else ())})
         rows = combine(self.read(spark, touched, version).unionByName(staged))
         folder = f"{self.path}/rows/version={version}"
         (
