@@ -18,6 +18,7 @@ RESULTS = "athlete_event_results"
 MESSAGES = "result_messages"
 CHANGES = "bio_changes"
 LANDING = "landing_csv"
+EXTRACTS = "landing_extracts"
 HISTORY = "aggregated_history"
 DOCUMENTS = "documents"
 
@@ -28,6 +29,7 @@ REQUIRED = {
     MESSAGES: ("partition", "offset", "timestamp", "value"),
     CHANGES: ("partition", "offset", "timestamp", "key", "value"),
     LANDING: ("path", "line_no", "line"),
+    EXTRACTS: ("path", "line_no", "line"),
     HISTORY: ("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp"),
     DOCUMENTS: ("doc_id",),
 }
@@ -57,6 +59,11 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, LANDING)
 
 
+def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of dated extracts, each in a folder of its kind and date."""
+    return _load(spark, folder, EXTRACTS)
+
+
 def history(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, HISTORY)
 

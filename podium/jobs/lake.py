@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs import inputs
-from podium.plans import landing_quality, lake, outliers
+from podium.plans import extract_changes, lake, landing_quality, outliers, schema_log
 from podium.session import run_dir
 from podium.sources.tables import overwrite_parquet
 
@@ -78,3 +78,14 @@ def lake_measure_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Silver heights and weights far outside the usual range, which distort the gold averages."""
     bio, results = bronze_to_silver_bio(spark, folder), bronze_to_silver_results(spark, folder)
     return outliers.measure_outliers(bio, results)
+
+
+def landing_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Log what the columns of every dated extract can hold, and report how each kind's schema changed."""
+    log = schema_log.log_new_files(spark, inputs.extract_lines(spark, folder), f"{run_dir(spark, 'schema-log')}/files")
+    return schema_log.schema_changes(log)
+
+
+def bio_extract_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which athletes each full extract adds, changes or removes."""
+    return extract_changes.extract_changes(inputs.extract_lines(spark, folder), lake.BIO, "athlete_id")

@@ -140,40 +140,32 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     return result.select(*[F.col(f"`{n}`") for n in names]), names
 
 
+def type_flags(c: Column) -> list[Column]:
+    """Aggregates of a text column: whether it has values, and whether all can be int, bigint, double and boolean."""
+    absent, is_int = c.isNull(), c.rlike(INT_PATTERN)
+    return [
+        F.count(c) > 0,
+        F.bool_and(absent | (is_int & c.try_cast("int").isNotNull())),
+        F.bool_and(absent | (is_int & c.try_cast("bigint").isNotNull())),
+        F.bool_and(absent | c.rlike(DOUBLE_PATTERN)),
+        F.bool_and(absent | c.rlike(BOOLEAN_PATTERN)),
+    ]
+
+
+def type_of_flags(has_values: Column, as_int: Column, as_long: Column, as_double: Column, as_boolean: Column) -> Column:
+    """The type that :func:`type_flags` allow."""
+    return (
+        F.when(~has_values, "string").when(as_int, "int").when(as_long, "bigint")
+        .when(as_double, "double").when(as_boolean, "boolean").otherwise("string")
+    )
+
+
 def infer_types(parsed: DataFrame) -> list[LandedColumn]:
     """Infer one Spark type per column from all its values, in one pass."""
-    aggs = []
-    for name in parsed.columns:
-        c = F.col(f"`{name}`")
-        absent = c.isNull()
-        is_int = c.rlike(INT_PATTERN)
-        aggs += [
-            F.count(c),
-            F.bool_and(absent | (is_int & c.try_cast("int").isNotNull())),
-            F.bool_and(absent | (is_int & c.try_cast("bigint").isNotNull())),
-            F.bool_and(absent | c.rlike(DOUBLE_PATTERN)),
-            F.bool_and(absent | c.rlike(BOOLEAN_PATTERN)),
-        ]
-    if not aggs:
+    if not parsed.columns:
         return []
-    flags = parsed.agg(*aggs).first()
-    columns = []
-    for i, name in enumerate(parsed.columns):
-        n, as_int, as_long, as_double, as_bool = flags[5 * i : 5 * i + 5]
-        if not n:
-            type_name = "string"
-        elif as_int:
-            type_name = "int"
-        elif as_long:
-            type_name = "bigint"
-        elif as_double:
-            type_name = "double"
-        elif as_bool:
-            type_name = "boolean"
-        else:
-            type_name = "string"
-        columns.append(LandedColumn(i + 1, name, type_name))
-    return columns
+    types = parsed.agg(*[type_of_flags(*type_flags(F.col(f"`{name}`"))) for name in parsed.columns]).first()
+    return [LandedColumn(i, name, found) for i, (name, found) in enumerate(zip(parsed.columns, types), 1)]
 
 
 def apply_types(parsed: DataFrame, columns: list[LandedColumn]) -> DataFrame:
