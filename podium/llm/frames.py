@@ -19,6 +19,8 @@ from podium.session import run_dir
 # tab, form feed and carriage return: what ``bytes.split()`` returns.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+ROW = "_row_number"
+
 
 def whole_text(name: str = "text") -> Column:
     """The text column as a string, with null read as the empty text."""
@@ -35,6 +37,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once, with a number of its own for every row in the column ``ROW``."""
+    return staged(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:

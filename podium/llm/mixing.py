@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from podium.llm.frames import WORD_PATTERN, hash_bucket, running_total, staged, whole_text
+from podium.llm.frames import ROW, WORD_PATTERN, hash_bucket, numbered, running_total, staged, whole_text
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -55,9 +55,16 @@ def mix(
     same result.  A null text has size 0 and null is a source of its own;
     repeated rows are taken like any others; an empty table gives no rows.
     """
+    return mixed_rows(documents, [], seed, weights, max_epochs)
+
+
+def mixed_rows(
+    documents: DataFrame, keep: list[str], seed: int = 17, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS
+) -> DataFrame:
+    """The rows of :func:`mix` with the columns ``keep`` of the documents."""
     key = F.xxhash64(F.lit(seed), "doc_id", "size")
     rows = staged(
-        documents.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"))
+        documents.select("doc_id", "source", *keep, F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size"))
         .withColumn("key", key)
         .withColumn("block", hash_bucket(F.col("key"), BLOCKS)),
         "mix-sizes",
@@ -71,7 +78,7 @@ def mix(
     rest = budget - epochs * F.col("source_size")
     last = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("words_before")))
     return ordered.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken")
+        "doc_id", "source", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken"), *keep
     )
 
 
@@ -80,15 +87,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     A document appears once for each epoch that takes words of it, always with
     its whole text: a source exceeds its budget by less than one document.
-    Documents that the mix takes nothing of are left out.  ``doc_id`` must be
-    unique.
+    Documents that the mix takes nothing of are left out.  Rows that share an id
+    or have none are documents of their own.
     """
-    copies = mix(documents, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies")
+    rows = numbered(documents, "numbered-documents")
+    copies = mixed_rows(rows, [ROW], **options).filter("taken > 0").select(
+        ROW, F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies")
     )
     columns = [F.col(f"`{c}`") for c in documents.columns]
     return (
-        documents.join(copies.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        rows.join(copies.hint("shuffle_hash"), ROW)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*columns)
     )

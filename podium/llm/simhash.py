@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import components
-from podium.llm.frames import map_batches, one_by_one, staged, whole_text
+from podium.llm.frames import ROW, map_batches, numbered, one_by_one, staged, whole_text
 
 SEGMENTS, SEGMENT_BITS = 16, 4
 # Counts run from 0 to 4 and a step may leave that range by one.
@@ -131,7 +131,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all columns."""
-    kept = near_duplicates(documents, shingle_words).filter("doc_id = component_id")
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """One row of each near-duplicate group, the one with the smallest id, with all columns.
+
+    Rows that share an id are documents of their own, and so are rows without
+    one, which stay only where no document of their group has an id.
+    """
+    rows = numbered(documents, "numbered-documents")
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words)
+    ids = rows.select(ROW, F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", ROW)).alias("first")
+    kept = groups.join(ids, groups["doc_id"] == ids[ROW]).groupBy("component_id").agg(first)
+    chosen = kept.select(F.col(f"first.{ROW}").alias(ROW))
+    return rows.join(chosen.hint("shuffle_hash"), ROW, "left_semi").select(*[f"`{c}`" for c in documents.columns])

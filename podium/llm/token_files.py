@@ -22,6 +22,8 @@ from podium.llm import encoder
 from podium.llm.frames import map_batches, one_by_one, whole_text, worker_model
 
 END_ID = 2
+# Stands for a missing document id in the files.
+NO_ID = -(1 << 63)
 # Ids of a shard; a single longer document makes a longer shard.
 SHARD_IDS = 1 << 20
 # Rounds go on while each makes the symbols shorter by at least this share.
@@ -146,7 +148,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
 
     ``tokenizer`` is the path of a tokenizer file.  Every document ends with
     ``end_id``, also null and empty ones, which hold nothing else.  Documents
-    are in ascending ``doc_id`` order; repeated ids are all kept, ordered by text.
+    are in ascending ``doc_id`` order; repeated ids are all kept, ordered by text,
+    and documents without an id come first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(encoder.read_tokenizer(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
@@ -166,9 +169,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         if docs:
             yield shard_row(part, number, docs, encoded)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).filter(
-        "doc_id IS NOT NULL"
-    )
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = documents.select(doc_id.alias("doc_id"), whole_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     map_batches(ordered, encode, SHARD_SCHEMA).write.parquet(path)
 
@@ -206,5 +208,8 @@ def read_token_files(spark, path: str) -> DataFrame:
 
     decoded = map_batches(shards, decode, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long")
     return decoded.join(starts, ["part", "number"]).select(
-        "doc_id", (F.col("shard_start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
+        (F.col("shard_start") + F.col("inside")).alias("start"),
+        "n_tokens",
+        "ids_crc32",
     )
