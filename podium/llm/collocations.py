@@ -7,14 +7,13 @@ that mostly occur inside a longer candidate are dropped in its favour.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from podium.llm.frames import map_batches, one_by_one, staged, whole_text
-from podium.llm.phrase_trie import BURST, CAPACITY, FILTER_BITS, PhraseTrie, WordCounter, merged_counts
+from podium.llm.phrase_trie import BURST, CAPACITY, PhraseTrie, merged_counts
 
 LEAST_COUNT = 30
 # A phrase goes if a longer one has this share of its occurrences, in percent.
@@ -24,50 +23,24 @@ PARTITION_BYTES = 8 << 20
 COUNTS = "lang string, phrase string, n long"
 
 
-def word_counts(texts: DataFrame, least: int, capacity: int) -> DataFrame:
-    """(lang, word, n) of the words that occur ``least`` times; the empty word counts all of a language."""
-
-    def count(batches):
-        counter = WordCounter(capacity)
-        for batch in batches:
-            for lang, text in zip(one_by_one(batch.column("lang")), one_by_one(batch.column("text"))):
-                if counter.add_text(lang, text):
-                    yield from counter.spill()
-        yield from counter.spill()
-
-    counts = map_batches(texts, count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return staged(counts.filter((F.col("n") >= least) | (F.col("word") == "")), "word-counts")
-
-
-def frequent_filter(words: DataFrame) -> np.ndarray:
-    """A bit for each hash of a word, as 64-bit cells: 8 MB, however many words there are."""
-    bit = F.xxhash64("lang", "word").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    cells = words.select(bit.alias("bit")).selectExpr("bit >> 6 AS cell", "1L << CAST(bit & 63 AS INT) AS set")
-    found = cells.groupBy("cell").agg(F.bit_or("set").alias("set")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[found.column("cell").to_numpy()] = found.column("set").to_numpy().astype(np.uint64)
-    return out
-
-
 def phrase_counts(
     documents: DataFrame, least: int = LEAST_COUNT, capacity: int = CAPACITY, burst: int = BURST
-) -> tuple[DataFrame, DataFrame]:
-    """The words and the phrases of two to four words that occur ``least`` times.
+) -> DataFrame:
+    """(lang, phrase, n) of all phrases of one to four words that occur ``least`` times.
 
-    Returns (lang, word, n), see ``word_counts``, and (lang, phrase, n).  Texts are cut into pieces at ``. , ; : ! ?`` and line ends, and pieces into words at
+    Texts are cut into pieces at ``. , ; : ! ?`` and line ends, and pieces into words at
     spaces and tabs; A to Z become lower case.  A phrase lies within one piece.
-    Null texts are empty, a null language is ``und``.
+    Null texts are empty, a null language is ``und``.  Rows of the empty phrase sum to
+    the number of all word occurrences of a language.
     """
     texts = documents.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), whole_text().alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = 32 + size // PARTITION_BYTES
-    words = word_counts(texts, least, capacity)
-    frequent = frequent_filter(words)
 
     def count(batches):
-        trie = PhraseTrie(frequent, capacity, burst)
+        trie = PhraseTrie(capacity, burst)
 
         def spilled():
             for partition, run in trie.spill(partitions):
@@ -87,7 +60,7 @@ def phrase_counts(
         return pa.table(columns, names=["lang", "phrase", "n"])
 
     runs = map_batches(texts, count, "partition int, run binary")
-    return words, staged(runs.groupBy("partition").applyInArrow(merge, COUNTS), "phrase-counts")
+    return staged(runs.groupBy("partition").applyInArrow(merge, COUNTS), "phrase-counts")
 
 
 def collocations(documents: DataFrame, per_language: int = 2000, least: int = LEAST_COUNT, **trie: int) -> DataFrame:
@@ -97,9 +70,9 @@ def collocations(documents: DataFrame, per_language: int = 2000, least: int = LE
     score ``floor(2000000 * a / (l + r))``, the earliest of equal ones, and ``n``
     all words of the language.  Equal scores rank by ``a``, then by phrase.
     """
-    words, phrases = phrase_counts(documents, least, **trie)
-    longer = phrases.select("lang", "phrase", "n", F.split("phrase", " ").alias("words"))
-    found = phrases.union(words.filter("word <> ''").select("lang", "word", "n"))
+    counts = phrase_counts(documents, least, **trie)
+    found = counts.filter("phrase <> ''")
+    longer = found.select("*", F.split("phrase", " ").alias("words")).filter(F.size("words") > 1)
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
     cut = F.explode(F.sequence(F.lit(1), F.size("words") - 1))
     cuts = longer.select("lang", "phrase", F.col("n").alias("a"), "words", cut.alias("k")).select(
@@ -133,7 +106,7 @@ def collocations(documents: DataFrame, per_language: int = 2000, least: int = LE
         .groupBy("lang", "phrase")
         .agg(F.max("n").alias("around"))
     )
-    totals = words.filter("word = ''").select("lang", "n")
+    totals = counts.filter("phrase = ''").groupBy("lang").agg(F.sum("n").alias("n"))
     ranked = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
         scored.join(around, ["lang", "phrase"], "left")

@@ -1,11 +1,7 @@
 """Occurrence counts of short phrases, gathered in tries of hash containers.
 
-A frequent phrase has frequent words only, so words are counted first, and a
-filter of fixed size tells rare ones, which no phrase may hold.  The more words
-a corpus has, the more rare ones pass; that costs time but changes no count.
-
 A task numbers the words it meets and counts, for every word occurrence, the
-phrase of two to four words that starts there.  Counts live in a shallow trie
+phrase of up to four words that starts there.  Counts live in a shallow trie
 over word numbers whose leaves are hash containers; a container that grows
 large bursts into one per next word.  A full trie is spilled whole: the counts
 of its subtrees, sorted, are cut into partitions by the hash of the phrase, so
@@ -15,17 +11,18 @@ words are.
 
 from __future__ import annotations
 
+import functools
 import json
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import xxhash
 
 from podium.llm.chunks import pack_arrays, unpack_arrays
 
-SHORTEST, LONGEST = 2, 4
+LONGEST = 4
 # Three word numbers fit into one 64-bit key.
 WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
@@ -36,69 +33,36 @@ CAPACITY = 1 << 20
 # Entries of a container before it bursts.
 BURST = 1 << 14
 
-# Bits of the filter of frequent words.
-FILTER_BITS = 26
+# Slots in which the counts of a partition are added up before they are compared.
+SLOT_BITS = 22
 
 # Separators become a byte that UTF-8 text never holds; only A to Z change case.
 BREAK = b"\xff"
 CAPITALS, SMALL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = b".,;:!?\x0a\x0b\x0c\x0d"
 FOLD = bytes.maketrans(CAPITALS + SEPARATORS, SMALL + BREAK * len(SEPARATORS))
-FOLD_WORDS = bytes.maketrans(CAPITALS + SEPARATORS, SMALL + b" " * len(SEPARATORS))
-
-
-def word_hash(lang: str, word: bytes) -> int:
-    """The hash that Spark's ``xxhash64(lang, word)`` gives, unsigned."""
-    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang, 42))
-
-
-class WordCounter:
-    """Occurrences of the words of each language; the empty word counts them all."""
-
-    def __init__(self, capacity: int = CAPACITY):
-        self.capacity, self.counts = capacity, {}
-
-    def add_text(self, lang: str, text: str) -> bool:
-        """Count a text's words; true if the counter is full."""
-        words = text.encode("utf-8").translate(FOLD_WORDS).split()
-        counts = self.counts.setdefault(lang, Counter())
-        counts.update(words)
-        counts[b""] += len(words)
-        return sum(map(len, self.counts.values())) > self.capacity
-
-    def spill(self) -> Iterator[dict[str, list]]:
-        """The counts as columns; the counter is empty afterwards."""
-        for lang, counts in self.counts.items():
-            words = [word.decode("utf-8") for word in counts]
-            yield {"lang": [lang] * len(words), "word": words, "n": list(counts.values())}
-        self.counts = {}
+MIX = np.uint64(0x9E3779B97F4A7C15)
+POWERS = np.cumprod(np.full(256, MIX))
 
 
 class Numbers(dict):
-    """Word numbers of one language; a new word gets the next number of the trie, a rare one 0."""
+    """Word numbers of one language; a new word gets the next number of the trie."""
 
-    def __init__(self, lang: str, names: list[tuple[str, bytes]], frequent: np.ndarray):
+    def __init__(self, lang: str, names: list[tuple[str, bytes]]):
         super().__init__({BREAK: 0})
-        self.lang, self.names, self.frequent = lang, names, frequent
+        self.lang, self.names = lang, names
 
     def __missing__(self, word: bytes) -> int:
-        bit = word_hash(self.lang, word) & ((1 << FILTER_BITS) - 1)
-        if not int(self.frequent[bit >> 6]) >> (bit & 63) & 1:
-            self[word] = 0
-            return 0
         number = self[word] = len(self.names)
         self.names.append((self.lang, word))
         return number
 
 
 class PhraseTrie:
-    """Counts of the phrases of frequent words that start at each word occurrence.
+    """Counts of the phrases of up to four words that start at each word occurrence."""
 
-    ``frequent`` is the filter as 64-bit cells.
-    """
-
-    def __init__(self, frequent: np.ndarray, capacity: int = CAPACITY, burst: int = BURST):
-        self.frequent, self.capacity, self.burst = frequent, capacity, burst
+    def __init__(self, capacity: int = CAPACITY, burst: int = BURST):
+        self.capacity, self.burst = capacity, burst
         self.clear()
 
     def clear(self) -> None:
@@ -112,7 +76,7 @@ class PhraseTrie:
             if len(self.names) + SLAB + LONGEST > WORD_MASK or self.entries >= self.capacity:
                 self.insert_waiting()
                 yield
-            numbers = self.numbers.get(lang) or self.numbers.setdefault(lang, Numbers(lang, self.names, self.frequent))
+            numbers = self.numbers.get(lang) or self.numbers.setdefault(lang, Numbers(lang, self.names))
             # A slab looks ahead as far as its last phrase reaches.
             part = tokens[at : at + SLAB + LONGEST - 1]
             size = min(len(part), SLAB)
@@ -122,8 +86,7 @@ class PhraseTrie:
             third = np.where(second > 0, ids[2 : size + 2], 0)
             fourth = np.where(third > 0, ids[3 : size + 3], 0)
             first, rest = ids[:size], second << 2 * WORD_BITS | third << WORD_BITS | fourth
-            phrases = (first > 0) & (second > 0)
-            self.waiting.append((first[phrases], rest[phrases]))
+            self.waiting.append((first[first > 0], rest[first > 0]))
             self.n_waiting += size
             if self.n_waiting >= SLAB:
                 self.insert_waiting()
@@ -175,15 +138,11 @@ class PhraseTrie:
         self.insert_waiting()
         first, rest, counts = self.subtrees()
         dictionary = Dictionary(self.names)
-        hashes = np.array([word_hash(*name) for name in self.names], np.uint64)
-        levels = [phrase_level(first, rest, counts, size) for size in range(SHORTEST, LONGEST + 1)]
+        hashes = dictionary.hashes()
+        levels = [phrase_level(first, rest, counts, size) for size in range(1, LONGEST + 1)]
         cuts = []
         for ids, _ in levels:
-            mixed = np.zeros(len(ids), np.uint64)
-            for column in ids.T:
-                mixed = (mixed ^ hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
-                mixed ^= mixed >> np.uint64(32)
-            place = (mixed % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
+            place = (phrase_hashes(hashes, ids.T) % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
             order = np.argsort(place, kind="stable")
             cuts.append((order, np.searchsorted(place[order], np.arange(partitions + 1))))
         for p in range(partitions):
@@ -210,7 +169,7 @@ class Burst(dict):
 def phrase_level(first: np.ndarray, rest: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers and counts of the distinct phrases of ``size`` words at the start of sorted entries."""
     head = rest >> WORD_BITS * (LONGEST - size)
-    whole = np.flatnonzero((head & WORD_MASK) > 0)
+    whole = np.flatnonzero((head & WORD_MASK) > 0) if size > 1 else np.arange(len(head))
     first, head = first[whole], head[whole]
     if not len(first):
         return np.empty((0, size), np.int64), np.empty(0, np.int64)
@@ -236,28 +195,81 @@ class Dictionary:
         places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         return [self.langs, self.of_word[words], self.text[places]]
 
+    def hashes(self) -> np.ndarray:
+        return word_hashes(json.loads(self.langs.tobytes()), self.of_word, self.text)
+
+
+def word_hashes(langs: list[str], of_word: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A hash of each word in ``text`` and its language: equal words have equal ones."""
+    ends = np.flatnonzero(text == 10) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    places = np.arange(len(text)) - np.repeat(starts, ends - starts)
+    own = np.add.reduceat(text * POWERS[places & 255], starts)
+    return own ^ np.array([zlib.crc32(lang.encode()) for lang in langs], np.uint64)[of_word] * MIX
+
+
+def phrase_hashes(words: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """A hash of each phrase whose words ``columns`` number."""
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ words[column]) * MIX
+        mixed ^= mixed >> np.uint64(32)
+    return mixed * MIX
+
 
 def run_arrays(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """The words and counts of each phrase length."""
     return [array for ids, counts in parts for array in (*ids.T.astype(np.uint32), counts)]
 
 
-def merged_counts(runs: list[bytes], least: int) -> Iterator[tuple[list[str], list[str], np.ndarray]]:
-    """Languages, phrases and counts, by phrase length, of all phrases of a partition seen ``least`` times."""
-    numbers: dict[tuple[str, bytes], int] = {}
-    levels: dict[int, list[list[np.ndarray]]] = {size: [] for size in range(SHORTEST, LONGEST + 1)}
-    for run in runs:
-        langs, of_word, words, *arrays = unpack_arrays(run)
-        listed = json.loads(langs.tobytes())
-        names = zip([listed[i] for i in of_word.tolist()], words.tobytes().split(b"\n"))
-        ids = np.array([numbers.setdefault(name, len(numbers)) for name in names], np.int64)
-        for size, level in levels.items():
-            level.append([ids[column] for column in arrays[:size]] + [arrays[size]])
+class Run:
+    """A sorted run as read back: ``levels`` has the words and counts of each phrase length."""
+
+    def __init__(self, packed: bytes):
+        langs, self.of_word, self.text, *arrays = unpack_arrays(packed)
+        self.langs, self.levels = json.loads(langs.tobytes()), []
+        for size in range(1, LONGEST + 1):
+            self.levels.append((arrays[:size], arrays[size]))
             arrays = arrays[size + 1 :]
-    names = list(numbers)
-    for size, level in levels.items():
-        *columns, counts = map(np.concatenate, zip(*level))
-        order = np.lexsort(columns[::-1])
+        hashes = word_hashes(self.langs, self.of_word, self.text)
+        shift = np.uint64(64 - SLOT_BITS)
+        self.slots = [(phrase_hashes(hashes, columns) >> shift).astype(np.uint32) for columns, _ in self.levels]
+
+    def kept(self, numbers: dict[tuple[str, bytes], int], level: int, frequent: np.ndarray) -> list[np.ndarray]:
+        """Words, numbered by ``numbers``, and counts of the phrases in frequent slots."""
+        columns, counts = self.levels[level]
+        rows = np.flatnonzero(frequent[self.slots[level]])
+        columns = [column[rows] for column in columns]
+        used = np.flatnonzero(np.bincount(np.concatenate(columns), minlength=len(self.of_word)))
+        ids = np.zeros(len(self.of_word), np.int64)
+        names = zip([self.langs[i] for i in self.of_word[used].tolist()], [self.words[i] for i in used.tolist()])
+        ids[used] = [numbers.setdefault(name, len(numbers)) for name in names]
+        return [*[ids[column] for column in columns], counts[rows]]
+
+    @functools.cached_property
+    def words(self) -> list[bytes]:
+        return self.text.tobytes().split(b"\n")
+
+
+def merged_counts(runs: list[bytes], least: int) -> Iterator[tuple[list[str], list[str], np.ndarray]]:
+    """Languages, phrases and counts of all phrases of a partition seen ``least`` times, by phrase length.
+
+    The empty phrase comes first; it counts all words of a language.  Counts are
+    first added up in slots by hash.  Only phrases whose slot reaches ``least``
+    can be frequent, and only they are compared word by word.
+    """
+    opened, totals = [Run(run) for run in runs], Counter()
+    for run in opened:
+        (words,), counts = run.levels[0]
+        for lang, n in zip(run.langs, np.bincount(run.of_word[words], counts, len(run.langs)).tolist()):
+            totals[lang] += int(n)
+    yield list(totals), [""] * len(totals), np.array(list(totals.values()), np.int64)
+    for level in range(LONGEST):
+        slots, counts = (np.concatenate(x) for x in zip(*[(run.slots[level], run.levels[level][1]) for run in opened]))
+        frequent = np.bincount(slots, counts, 1 << SLOT_BITS) >= least
+        numbers: dict[tuple[str, bytes], int] = {}
+        *columns, counts = map(np.concatenate, zip(*[run.kept(numbers, level, frequent) for run in opened]))
+        names, order = list(numbers), np.lexsort(columns[::-1])
         columns = [column[order] for column in columns]
         new = np.arange(len(order)) == 0
         for column in columns:
