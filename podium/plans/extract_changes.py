@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.session import run_dir
 from podium.sources.landing import CSV_OPTIONS, lines_of_kind, split_header, spread_for_parsing, without_cr
+from podium.sources.tables import stage
 
 
 def extract_rows(lines: DataFrame) -> tuple[DataFrame, dict[str, set[str]]]:
@@ -43,7 +45,9 @@ def extract_changes(lines: DataFrame, kind: str, key: str) -> DataFrame:
     both have; the first one adds everything.  A key's rows are a set: repeats and
     order don't matter.  ``changed_columns`` is given for changed keys only.
     """
-    rows, columns = extract_rows(lines_of_kind(lines, kind))
+    parsed, columns = extract_rows(lines_of_kind(lines, kind))
+    # Each extract is read for two comparisons, but parsed once.
+    rows = stage(parsed, run_dir(lines.sparkSession, "extract-rows"))
     dates = sorted(columns)
     compared = {date: sorted(columns[date] & columns[before] if before else columns[date]) for before, date in zip([None, *dates], dates)}
     sides = []
