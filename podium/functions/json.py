@@ -3,8 +3,9 @@
 A result message is one JSON object per result row.  Encoding leaves NULL
 fields out and writes integers and booleans as JSON numbers and booleans.
 Decoding reads the eleven declared fields as nullable text: a JSON number or
-boolean gives its JSON text, names match case-sensitively, other fields are
-ignored, and a NULL, malformed or non-object payload gives eleven NULLs.
+boolean gives its JSON text as written (``1.50``), names match case-sensitively,
+other fields are ignored, and a NULL, malformed or non-object payload gives
+eleven NULLs.
 """
 
 from __future__ import annotations
@@ -58,9 +59,50 @@ def single_object(text: Column, kind: str) -> Column:
     return F.get(only, F.lit(0))
 
 
+# Pieces of JSON text.  A number counts only where a value ends after it, so
+# replacing numbers never turns broken text into an object.  The quantifiers are
+# possessive: long texts are matched in one pass without backtracking.
+QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+WHOLE_NUMBER = r"-?+(?:0|[1-9][0-9]*+)"
+VALUE_END = r"(?=[ \t\r\n]*+[,}\]])"
+FRACTION_OR_EXPONENT = r"(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)"
+# Text that may hold a number which a parser would write in another way.
+RESPELT = r"[0-9](?:\.[0-9]|[eE][0-9+-])|-0"
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number as a string of the same characters."""
+    number = f"{WHOLE_NUMBER}{FRACTION_OR_EXPONENT}?+"
+    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{QUOTED})*+)({number}){VALUE_END}', '$1"$2"')
+
+
+def even_fractions(text: Column) -> Column:
+    """JSON text with 0.5 for every number that is written with a fraction or exponent.
+
+    A parser may read ``3.0`` as an integer; it never does so with 0.5.
+    """
+    skipped = rf'[^"0-9-]++|{QUOTED}|{WHOLE_NUMBER}{VALUE_END}'
+    number = f"{WHOLE_NUMBER}{FRACTION_OR_EXPONENT}"
+    return F.regexp_replace(text, rf"\G((?:{skipped})*+){number}{VALUE_END}", "$1 0.5")
+
+
 def decode_results(text: Column, fields: tuple[str, ...] = RESULT_FIELDS) -> Column:
     """Parse message text into a struct of nullable strings.
 
-    Pass only the fields a job uses to parse less of each message.
+    Pass only the fields a job uses to parse less of each message.  Spark's parser
+    rewrites numbers such as ``1.50``; messages that may hold one are parsed again
+    with their numbers quoted.  Nested objects and arrays keep the parser's text.
     """
-    return single_object(text, result_fields_schema(fields).simpleString())
+    kind = result_fields_schema(fields).simpleString()
+    parsed = F.struct(
+        single_object(text, kind).alias("plain"),
+        F.when(text.rlike(RESPELT), single_object(quote_numbers(text), kind)).alias("quoted"),
+    )
+
+    def as_written(found: Column) -> Column:
+        plain, quoted = found["plain"], found["quoted"]
+        nested = lambda name: plain[name].startswith("{") | plain[name].startswith("[")
+        each = [F.when(nested(name), plain[name]).otherwise(quoted[name]).alias(name) for name in fields]
+        return F.when(plain.isNull() | quoted.isNull(), plain).otherwise(F.struct(*each))
+
+    return F.get(F.transform(F.array(parsed), as_written), F.lit(0))

@@ -1,11 +1,12 @@
 """Fill missing or unusable athlete heights and weights.
 
-A height is usable when it is a positive number; a weight when its text is
-a positive number, or a range or list of numbers (read as their mean).
-Missing values are then filled, in order of preference, from
+A height is usable when an athlete can have it; so is a weight, whose text may
+be a number, or a range or list of numbers (read as their mean).  Other values
+are then filled, in order of preference, from
 
 1. a per-sex linear regression on the other measure, fitted with
-   ``regr_slope``/``regr_intercept`` over athletes with both measures;
+   ``regr_slope``/``regr_intercept`` over athletes with both measures, where it
+   gives a value that an athlete can have;
 2. the mean of the athlete's sex within their main sport (the sport of
    most of their results);
 3. the mean of the athlete's sex.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.casts import lenient_double
+from podium.plans.physique import HEIGHT_CM, WEIGHT_KG, plausible
 from podium.session import ensure_checkpoint_dir
 
 # Parts that the athletes of one sex are spread over when models are joined.
@@ -30,8 +32,7 @@ NUMBER = r"[0-9]+(\.[0-9]+)?"
 
 
 def usable_height(height: Column) -> Column:
-    h = height.cast("double")
-    return F.when(h.isNotNull() & ~F.isnan(h) & (h > 0), h)
+    return plausible(height.cast("double"), HEIGHT_CM)
 
 
 def usable_weight(weight: Column) -> tuple[Column, Column]:
@@ -45,17 +46,9 @@ def usable_weight(weight: Column) -> tuple[Column, Column]:
     is_list = text.rlike(f"^{NUMBER}(\\s*,\\s*{NUMBER})+\\z")
     list_values = F.transform(F.split(text, r"\s*,\s*"), lambda v: v.try_cast("double"))
     list_mean = F.aggregate(list_values, F.lit(0.0), lambda acc, v: acc + v) / F.size(list_values)
-    value = (
-        F.when(plain.isNotNull() & ~F.isnan(plain) & (plain > 0), plain)
-        .when(is_range, (low + high) / 2)
-        .when(is_list, list_mean)
-    )
-    source = (
-        F.when(plain.isNotNull() & ~F.isnan(plain) & (plain > 0), "observed")
-        .when(is_range, "range_mean")
-        .when(is_list, "list_mean")
-    )
-    return value, source
+    value = plausible(F.when(is_range, (low + high) / 2).when(is_list, list_mean).otherwise(plain), WEIGHT_KG)
+    source = F.when(is_range, "range_mean").when(is_list, "list_mean").otherwise("observed")
+    return value, F.when(value.isNotNull(), source)
 
 
 def main_sport(results: DataFrame) -> DataFrame:
@@ -113,8 +106,8 @@ def impute_missing_measures(bio: DataFrame, results: DataFrame) -> DataFrame:
     joined = rows.withColumn("salt", F.pmod(F.xxhash64("athlete_id"), F.lit(SALTS)))
     for model, keys in ((lines, ["sex"]), (sex_means, ["sex"]), (sport_means, ["sex", "main_sport"])):
         joined = _with_model(joined, model, keys)
-    h_from_w = F.col("hw_icpt") + F.col("hw_slope") * F.col("w")
-    w_from_h = F.col("wh_icpt") + F.col("wh_slope") * F.col("h")
+    h_from_w = plausible(F.col("hw_icpt") + F.col("hw_slope") * F.col("w"), HEIGHT_CM)
+    w_from_h = plausible(F.col("wh_icpt") + F.col("wh_slope") * F.col("h"), WEIGHT_KG)
     height = F.coalesce("h", h_from_w, "sport_h", "sex_h")
     weight = F.coalesce("w", w_from_h, "sport_w", "sex_w")
     height_source = (

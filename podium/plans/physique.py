@@ -20,13 +20,13 @@ HEIGHT_CM = (100, 250)
 WEIGHT_KG = (20, 300)
 
 
-def _plausible(value: Column, bounds: tuple[int, int]) -> Column:
+def plausible(value: Column, bounds: tuple[int, int]) -> Column:
     return F.when(value.between(*bounds), value)
 
 
 def _measures(bio: DataFrame) -> DataFrame:
-    height = _plausible(F.col("height").cast("double"), HEIGHT_CM)
-    weight = _plausible(lenient_double(F.col("weight")), WEIGHT_KG)
+    height = plausible(F.col("height").cast("double"), HEIGHT_CM)
+    weight = plausible(lenient_double(F.col("weight")), WEIGHT_KG)
     return bio.select(
         "athlete_id",
         "sex",

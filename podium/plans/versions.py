@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.casts import lenient_double
-from podium.functions.json import payload_text, result_fields_schema, single_object
+from podium.functions.json import decode_results, payload_text
 from podium.functions.nulls import nan_to_null
 from podium.operators.timelines import carried
 from podium.plans.enrichment import GROUPS, message_facts
@@ -29,7 +29,7 @@ def read_changes(messages: DataFrame) -> DataFrame:
     parsed = F.struct(
         F.when(key.rlike(r"^[0-9]+\z"), key.try_cast("bigint")).alias("athlete_id"),
         F.col("value").isNull().alias("deleted"),
-        single_object(payload_text(F.col("value")), result_fields_schema(ATHLETE_FIELDS).simpleString()).alias("row"),
+        decode_results(payload_text(F.col("value")), ATHLETE_FIELDS).alias("row"),
         *messages.columns,
     )
     # A one-row generator keeps filters from parsing each value a second time.

@@ -48,6 +48,21 @@ def test_measures_are_filled_for_every_sex(spark):
     assert (got[7].height, got[7].weight) == (150.0, 50.0)
 
 
+def test_filled_measures_are_ones_that_an_athlete_can_have(spark):
+    # Made-up athletes: 3 has a height in the wrong unit, 4 and 5 lie far outside the fitted line.
+    bio = spark.createDataFrame(
+        [(1, "Male", 180.0, "80"), (2, "Male", 170.0, "60"), (3, "Male", 20.0, None), (4, "Male", 135.0, None),
+         (5, "Male", None, "290"), (6, "Male", 175.0, "0.5"), (7, "Male", float("nan"), "60-80")],
+        "athlete_id long, sex string, height double, weight string",
+    )
+    events = spark.createDataFrame([(1, "Judo")], "athlete_id long, sport string")
+    got = {r.athlete_id: r for r in impute.impute_missing_measures(bio, events).collect()}
+    assert all(100 <= r.height <= 250 and 20 <= r.weight <= 300 for r in got.values())
+    assert (got[3].height_source, got[4].weight_source, got[5].height_source) == ("sport_mean", "sport_mean", "sport_mean")
+    assert (got[6].weight, got[6].weight_source) == (70.0, "regression")
+    assert (got[7].height, got[7].weight_source) == (175.0, "range_mean")
+
+
 def test_people_with_one_name_and_other_birthdays_stay_apart(spark):
     people = [
         (1, "John Smith", "4 May 1951"), (2, "John Smith", "12 November 1951"), (3, "Smith John", "1951-05-04"),

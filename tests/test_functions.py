@@ -103,6 +103,32 @@ def test_json_decode_reads_numbers_as_text_and_bad_payloads_as_nulls(spark):
     assert result_fields_schema(fields).simpleString() == f"struct<{schema.replace(' string', ':string').replace(', ', ',')}>"
 
 
+# Made-up messages for the test, with the text of their field "a".
+SPELLINGS = {
+    '{"a":1.50}': "1.50",
+    '{"b":"x \\" 1.5", "a" : -1.20e+05 }': "-1.20e+05",
+    '{"a":-0}': "-0",
+    '{"a":"1.50"}': "1.50",
+    '{"a":"{1.50}","b":2.0}': "{1.50}",
+    '{"a":true,"b":2.0}': "true",
+    '{"a":null,"b":2.0}': None,
+    '{"a":{"c":[1.5]},"b":2.00}': '{"c":[1.5]}',
+    '{"a":01.50}': None,
+    '{"a":1.5x}': None,
+    '{"a":.5,"b":1.5}': None,
+    '{1.5:1,"a":2}': None,
+    '{"a":1.5} 2.5': None,
+    "1.50": None,
+    '{"b":"' + 'long \\" text 1.5 ' * 20_000 + '","a":7.0}': "7.0",
+}
+
+
+def test_json_decode_keeps_numbers_as_written(spark):
+    df = spark.createDataFrame([(v,) for v in SPELLINGS], "v string")
+    read = df.select("v", decode_results(F.col("v"), ("a", "b")).alias("m")).select("v", "m.a").collect()
+    assert {r.v: r.a for r in read} == SPELLINGS
+
+
 def test_patterns_anchor_at_the_true_end(spark):
     # Made-up values: a number followed by a Unicode line separator is not a number
     # (a pattern ending in $ would accept it); ASCII white space around a number is.

@@ -39,6 +39,16 @@ def test_field_profile_counts_each_message_once(messages):
     }
 
 
+@pytest.mark.parametrize(
+    ("number", "kind"),
+    [("12345678901234567890.0", "number"), ("1e2", "number"), ("-0", "integer"), ("9" * 60, "integer"), ("1.5", "number")],
+)
+def test_field_profile_tells_integers_by_their_spelling(spark, number, kind):
+    payload = bytearray(f'{{"a": 7, "b": "1.5", "c": [{number}, 2], "n": {number}}}'.encode())
+    profile = topic_quality.topic_field_profile(spark.createDataFrame([(payload,)], "value binary"))
+    assert {r.field: r.json_type for r in profile.collect()} == {"a": "integer", "b": "string", "c": "array", "n": kind}
+
+
 def test_malformed_reasons(messages):
     got = {r.offset: r.reason for r in topic_quality.topic_malformed_messages(messages).collect()}
     assert got == {3: "not_object", 5: "not_object", 6: "not_object", 7: "no_known_field", 8: "null_payload"}
