@@ -1,8 +1,8 @@
 """Token files: ids of whole texts in shards compressed by Re-Pair.
 
 Documents are written in ascending id order.  Each shard holds some documents
-and its own grammar: frequent pairs of symbols are replaced by new symbols,
-again and again.  The rules and the expanded length of every symbol are stored
+and its own grammar: pairs of symbols are replaced by new symbols, again and
+again, until no pair is left that would make the shard smaller.  The rules and the expanded length of every symbol are stored
 with the shard, so any id range is decoded without expanding what is before it.
 """
 
@@ -26,10 +26,9 @@ END_ID = 2
 NO_ID = -(1 << 63)
 # Ids of a shard; a single longer document makes a longer shard.
 SHARD_IDS = 1 << 20
-# Rounds go on while each makes the symbols shorter by at least this share.
-LEAST_GAIN = 0.01
-# A pair is replaced if it occurs this often in its shard.
-LEAST_COUNT = 64
+# A rule takes 12 stored bytes and each use of it saves 4, so from this many uses
+# on it makes the shard smaller.  Rounds start with pairs that are more frequent.
+LEAST_COUNT, FIRST_COUNT = 4, 256
 COUNTER_BITS = 21
 SHARD_SCHEMA = (
     "part int, number int, first_id long, n_ids long, doc_ids binary, doc_ends binary, "
@@ -43,34 +42,44 @@ def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - COUNTER_BITS)
 
 
-def frequent_pairs(symbols: np.ndarray) -> np.ndarray:
-    """Sorted keys (left << 32 | right) of the pairs that occur at least ``LEAST_COUNT`` times."""
-    slots = _slots(symbols[:-1], symbols[1:])
-    often = np.flatnonzero((np.bincount(slots, minlength=1 << COUNTER_BITS) >= LEAST_COUNT)[slots])
-    keys = symbols[often].astype(np.uint64) << np.uint64(32) | symbols[often + 1]
-    pairs, counts = np.unique(keys, return_counts=True)
-    return pairs[counts >= LEAST_COUNT]
+def apart(symbols: np.ndarray) -> np.ndarray:
+    """Which positions start a pair: in a run of one symbol, every second."""
+    same = np.flatnonzero(symbols[:-1] == symbols[1:])
+    index = np.arange(len(same))
+    run = np.maximum.accumulate(np.where(np.diff(same, prepend=-2) == 1, 0, index))
+    starts = np.ones(len(symbols) - 1, bool)
+    starts[same[(index - run) % 2 == 1]] = False
+    return starts
+
 
+def replace_pairs(symbols: np.ndarray, least: int, first_new: int) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs that occur at least ``least`` times; returns the symbols and the pairs.
 
-def replace_pairs(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndarray:
-    """Replace occurrences of the pairs, from left to right where they overlap."""
-    known = np.zeros(1 << COUNTER_BITS, bool)
-    known[_slots((pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32))] = True
-    at = np.flatnonzero(known[_slots(symbols[:-1], symbols[1:])])
+    Where occurrences overlap, the more frequent pair wins, and the other waits for
+    a later round.  Pairs left with fewer than ``LEAST_COUNT`` uses are not replaced.
+    The most frequent pair never loses, so a round without a pair has none to find.
+    """
+    slots = _slots(symbols[:-1], symbols[1:])
+    starts = apart(symbols)
+    at = np.flatnonzero((np.bincount(slots[starts], minlength=1 << COUNTER_BITS) >= least)[slots] & starts)
     keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-    real = pairs[rule] == keys
-    at, rule = at[real], rule[real]
-    # In a run of occurrences that follow each other, every second one overlaps.
-    breaks = np.diff(at, prepend=-2) != 1
-    index = np.arange(len(at))
-    chosen = (index - np.maximum.accumulate(np.where(breaks, index, 0))) % 2 == 0
-    at, rule = at[chosen], rule[chosen]
+    pairs, rule, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    often = counts[rule] >= least
+    at, rule = at[often], rule[often]
+    # Counts rank the pairs, and their number tells equally frequent ones apart.
+    rank = counts[rule] << 32 | rule
+    touch = np.diff(at) == 1
+    wins = np.ones(len(at), bool)
+    wins[1:] &= ~touch | (rank[1:] > rank[:-1])
+    wins[:-1] &= ~touch | (rank[:-1] > rank[1:])
+    at, rule = at[wins], rule[wins]
+    pays = np.bincount(rule, minlength=len(pairs)) >= LEAST_COUNT
+    at, rule = at[pays[rule]], rule[pays[rule]]
     out = symbols.copy()
-    out[at] = first_new + rule
+    out[at] = first_new + (np.cumsum(pays) - 1)[rule]
     kept = np.ones(len(out), bool)
     kept[at + 1] = False
-    return out[kept]
+    return out[kept], pairs[pays]
 
 
 @dataclass
@@ -86,39 +95,39 @@ class Grammar:
         known = np.concatenate([np.ones(1, np.int64), self.lengths])
         return known[np.maximum(symbols.astype(np.int64) - self.terminals + 1, 0)]
 
-    def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of every symbol, one after the other, and where each symbol's begin."""
-        told = [np.arange(self.terminals, dtype=np.uint32)]
-        whole = lambda s: told[s - self.terminals + 1] if s >= self.terminals else told[0][s : s + 1]
-        for left, right in self.rules.tolist():
-            told.append(np.concatenate([whole(left), whole(right)]))
-        begins = self.terminals + np.cumsum(self.lengths) - self.lengths
-        return np.concatenate(told), np.concatenate([np.arange(self.terminals), begins])
-
     def ids(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``start`` to ``end``, expanding only the symbols that reach into that range."""
         ends = np.cumsum(self._length_of(self.symbols))
-        end = int(ends[-1]) if end is None and len(ends) else end or 0
+        total = int(ends[-1]) if len(ends) else 0
+        end = total if end is None else min(end, total)
         if start >= end:
             return np.empty(0, np.uint32)
         low, high = np.searchsorted(ends, [start, end - 1], "right")
-        skip = start - (int(ends[low - 1]) if low else 0)
+        begin = int(ends[low - 1]) if low else 0
+        told = np.empty(int(ends[high]) - begin, np.uint32)
         symbols = self.symbols[low : high + 1]
-        texts, offsets = self._expansions()
-        widths = self._length_of(symbols)
-        shift = np.repeat(offsets[symbols] - np.cumsum(widths) + widths, widths)
-        return texts[np.arange(len(shift)) + shift][skip : skip + end - start]
+        places = ends[low : high + 1] - self._length_of(symbols) - begin
+        # Every pass writes the ids and puts both parts of each other symbol in its place.
+        while len(symbols):
+            made = symbols >= self.terminals
+            told[places[~made]] = symbols[~made]
+            left, right = self.rules[symbols[made] - self.terminals].T
+            places = np.concatenate([places[made], places[made] + self._length_of(left)])
+            symbols = np.concatenate([left, right])
+        return told[start - begin : end - begin]
 
 
 def repair(ids: np.ndarray) -> Grammar:
-    """Compress ids: each round replaces all frequent pairs of the current symbols."""
+    """Compress ids: rounds of replaced pairs, until no pair makes the result smaller."""
     symbols = ids.astype(np.uint32)
     terminals = int(symbols.max()) + 1 if len(symbols) else 0
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(1, np.int64)
-    gain = 1.0
-    while gain >= LEAST_GAIN and len(symbols) > 1 and len(pairs := frequent_pairs(symbols)):
-        shorter = replace_pairs(symbols, pairs, terminals + len(lengths) - 1)
-        gain, symbols = 1 - len(shorter) / len(symbols), shorter
+    least = FIRST_COUNT
+    while len(symbols) > 1:
+        symbols, pairs = replace_pairs(symbols, least, terminals + len(lengths) - 1)
+        if not len(pairs) and least == LEAST_COUNT:
+            break
+        least = max(least // 4, LEAST_COUNT)
         new = np.column_stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).astype(np.int64)
         rules.append(new.astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[np.maximum(new - terminals + 1, 0)].sum(axis=1)])
@@ -133,14 +142,14 @@ def shard_row(part: int, number: int, docs: list[int], encoded: list[bytes]) ->
         "part": part, "number": number, "first_id": docs[0], "n_ids": int(ends[-1]),
         "doc_ids": np.array(docs, "<i8").tobytes(), "doc_ends": ends.astype("<i8").tobytes(),
         "terminals": grammar.terminals, "rules": grammar.rules.astype("<u4").tobytes(),
-        "lengths": grammar.lengths.astype("<i8").tobytes(), "symbols": grammar.symbols.astype("<u4").tobytes(),
+        "lengths": grammar.lengths.astype("<u4").tobytes(), "symbols": grammar.symbols.astype("<u4").tobytes(),
     }
     return {k: [v] for k, v in values.items()}
 
 
 def stored_grammar(row: dict) -> Grammar:
     rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
-    return Grammar(row["terminals"], rules, np.frombuffer(row["lengths"], "<i8"), np.frombuffer(row["symbols"], "<u4"))
+    return Grammar(row["terminals"], rules, np.frombuffer(row["lengths"], "<u4").astype(np.int64), np.frombuffer(row["symbols"], "<u4"))
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:

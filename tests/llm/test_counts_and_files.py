@@ -87,3 +87,27 @@ def test_grammar_expands_to_its_ids(size, kinds):
         assert np.array_equal(grammar.ids(max(start, 0), end), ids[max(start, 0) : end])
     if kinds <= 3 and size:
         assert len(grammar.symbols) <= size // 3 + 1
+
+
+def pair_counts(symbols):
+    """How often each pair occurs from left to right without overlapping itself."""
+    counts, last = {}, {}
+    for i, pair in enumerate(zip(symbols, symbols[1:])):
+        if last.get(pair) != i - 1 or pair[0] != pair[1]:
+            counts[pair], last[pair] = counts.get(pair, 0) + 1, i
+    return counts
+
+
+@pytest.mark.parametrize("ids", [[7] * 50, [1, 2, 3] * 40 + [2, 1] * 9, [5, 5, 5, 6] * 30, list(range(9)) * 4, [1, 1, 1]])
+def test_grammar_replaces_every_pair_that_saves_bytes(ids):
+    grammar = token_files.repair(np.array(ids, np.uint32))
+    assert grammar.ids().tolist() == ids
+    assert max(pair_counts(grammar.symbols.tolist()).values(), default=0) < 4
+    assert 12 * len(grammar.rules) + 4 * len(grammar.symbols) <= 4 * len(ids)
+
+
+def test_pairs_left_in_a_random_grammar_save_nothing():
+    ids = np.random.default_rng(3).zipf(1.3, 30_000).clip(0, 5000).astype(np.uint32)
+    grammar = token_files.repair(ids)
+    assert np.array_equal(grammar.ids(), ids)
+    assert max(pair_counts(grammar.symbols.tolist()).values()) < 4
