@@ -29,43 +29,48 @@ SHARD_IDS = 1 << 20
 # A rule takes 12 stored bytes and each use of it saves 4, so from this many uses
 # on it makes the shard smaller.  Rounds start with pairs that are more frequent.
 LEAST_COUNT, FIRST_COUNT = 4, 256
-COUNTER_BITS = 21
 SHARD_SCHEMA = (
     "part int, number int, first_id long, n_ids long, doc_ids binary, doc_ends binary, "
     "terminals int, rules binary, lengths binary, symbols binary"
 )
 
 
-def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Counter slot of each pair."""
+def slot_counts(left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """For each pair, how many of the counted pairs share its slot: no less than its own count."""
+    bits = len(left).bit_length() + 1
     mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)
-    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - COUNTER_BITS)
+    slots = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - bits)
+    return np.bincount(slots[counted], minlength=1 << bits)[slots]
 
 
-def apart(symbols: np.ndarray) -> np.ndarray:
-    """Which positions start a pair: in a run of one symbol, every second."""
-    same = np.flatnonzero(symbols[:-1] == symbols[1:])
+def apart(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which places start a pair that overlaps no other of its kind: in a run of one symbol, every second."""
+    same = np.flatnonzero(symbols[places] == symbols[places + 1])
     index = np.arange(len(same))
-    run = np.maximum.accumulate(np.where(np.diff(same, prepend=-2) == 1, 0, index))
-    starts = np.ones(len(symbols) - 1, bool)
+    run = np.maximum.accumulate(np.where(np.diff(places[same], prepend=-2) == 1, 0, index))
+    starts = np.ones(len(places), bool)
     starts[same[(index - run) % 2 == 1]] = False
     return starts
 
 
-def replace_pairs(symbols: np.ndarray, least: int, first_new: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace pairs that occur at least ``least`` times; returns the symbols and the pairs.
+def replace_pairs(
+    symbols: np.ndarray, places: np.ndarray, least: int, first_new: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace pairs that occur at least ``least`` times, all of them at ``places``.
 
-    Where occurrences overlap, the more frequent pair wins, and the other waits for
-    a later round.  Pairs left with fewer than ``LEAST_COUNT`` uses are not replaced.
-    The most frequent pair never loses, so a round without a pair has none to find.
+    Returns the symbols, the places of all pairs that may be as frequent now, and the
+    replaced pairs.  Where occurrences overlap, the more frequent pair wins, and the
+    other waits for a later round.  Pairs left with fewer than ``LEAST_COUNT`` uses are
+    not replaced.  The most frequent pair never loses, so a round without a pair has
+    none to find.
     """
-    slots = _slots(symbols[:-1], symbols[1:])
-    starts = apart(symbols)
-    at = np.flatnonzero((np.bincount(slots[starts], minlength=1 << COUNTER_BITS) >= least)[slots] & starts)
+    starts = apart(symbols, places)
+    often = slot_counts(symbols[places], symbols[places + 1], starts) >= least
+    at = places[often & starts]
     keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
     pairs, rule, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    often = counts[rule] >= least
-    at, rule = at[often], rule[often]
+    frequent = counts[rule] >= least
+    at, rule = at[frequent], rule[frequent]
     # Counts rank the pairs, and their number tells equally frequent ones apart.
     rank = counts[rule] << 32 | rule
     touch = np.diff(at) == 1
@@ -75,11 +80,15 @@ def replace_pairs(symbols: np.ndarray, least: int, first_new: int) -> tuple[np.n
     at, rule = at[wins], rule[wins]
     pays = np.bincount(rule, minlength=len(pairs)) >= LEAST_COUNT
     at, rule = at[pays[rule]], rule[pays[rule]]
-    out = symbols.copy()
-    out[at] = first_new + (np.cumsum(pays) - 1)[rule]
-    kept = np.ones(len(out), bool)
+    kept = np.ones(len(symbols), bool)
     kept[at + 1] = False
-    return out[kept], pairs[pays]
+    # Counts of other pairs only fall, so only new symbols make new frequent pairs.
+    again = np.zeros(len(symbols), bool)
+    again[places[often]] = again[at] = again[np.maximum(at - 1, 0)] = True
+    places, out = np.flatnonzero(again[kept]), symbols[kept]
+    # Every replaced pair before a place has moved it down by one.
+    out[at - np.arange(len(at))] = first_new + (np.cumsum(pays) - 1)[rule]
+    return out, places[places < len(out) - 1], pairs[pays]
 
 
 @dataclass
@@ -122,12 +131,13 @@ def repair(ids: np.ndarray) -> Grammar:
     symbols = ids.astype(np.uint32)
     terminals = int(symbols.max()) + 1 if len(symbols) else 0
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(1, np.int64)
-    least = FIRST_COUNT
-    while len(symbols) > 1:
-        symbols, pairs = replace_pairs(symbols, least, terminals + len(lengths) - 1)
-        if not len(pairs) and least == LEAST_COUNT:
+    least, places = FIRST_COUNT, np.arange(len(symbols) - 1)
+    while len(places):
+        symbols, places, pairs = replace_pairs(symbols, places, least, terminals + len(lengths) - 1)
+        if least > LEAST_COUNT:
+            least, places = least // 4, np.arange(len(symbols) - 1)
+        elif not len(pairs):
             break
-        least = max(least // 4, LEAST_COUNT)
         new = np.column_stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).astype(np.int64)
         rules.append(new.astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[np.maximum(new - terminals + 1, 0)].sum(axis=1)])
