@@ -66,8 +66,8 @@ QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 WHOLE_NUMBER = r"-?+(?:0|[1-9][0-9]*+)"
 VALUE_END = r"(?=[ \t\r\n]*+[,}\]])"
 FRACTION_OR_EXPONENT = r"(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)"
-# Text that may hold a number which a parser would write in another way.
-RESPELT = r"[0-9](?:\.[0-9]|[eE][0-9+-])|-0"
+# Text that may hold a field with a number which a parser would write in another way.
+RESPELT = r":[ \t\r\n]*+(?:-0|-?+[0-9]++[.eE])"
 
 
 def quote_numbers(text: Column) -> Column:
