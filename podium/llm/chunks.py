@@ -46,8 +46,16 @@ def unpack_arrays(payload: bytes) -> list[np.ndarray]:
     return out
 
 
-def chunked(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """(chunk, docs) rows holding ids and whole texts as UTF-8; rows without ``doc_id`` are left out."""
+def chunked(
+    documents: DataFrame,
+    chunk_bytes: int = CHUNK_BYTES,
+    find: Callable[[np.ndarray, np.ndarray], bytes] | None = None,
+) -> DataFrame:
+    """(chunk, docs) rows holding ids and whole texts as UTF-8; rows without ``doc_id`` are left out.
+
+    With ``find``, a third column ``found`` keeps what it returns for the text
+    sizes and joined bytes of each chunk, so that later steps need not find it again.
+    """
 
     def pack(batches):
         task, number, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
@@ -55,8 +63,10 @@ def chunked(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         def row():
             sizes = np.array([len(t) for t in texts], "<i8")
             head = np.concatenate([[len(ids)], ids, sizes]).astype("<i8").tobytes()
-            packed = zstandard.ZstdCompressor(level=6).compress(head + b"".join(texts))
-            return {"chunk": [task << 32 | number], "docs": [packed]}
+            raw = b"".join(texts)
+            packed = zstandard.ZstdCompressor(level=6).compress(head + raw)
+            found = {"found": [find(sizes, np.frombuffer(raw, np.uint8))]} if find else {}
+            return {"chunk": [task << 32 | number], "docs": [packed]} | found
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -71,7 +81,8 @@ def chunked(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
             yield row()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return staged(map_batches(texts.filter("doc_id IS NOT NULL"), pack, "chunk long, docs binary"), "chunks")
+    columns = "chunk long, docs binary" + (", found binary" if find else "")
+    return staged(map_batches(texts.filter("doc_id IS NOT NULL"), pack, columns), "chunks")
 
 
 def read_chunk(docs: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -81,9 +92,9 @@ def read_chunk(docs: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
     return np.frombuffer(raw, "<i8", n, 8), np.frombuffer(raw, "<i8", n, 8 + 8 * n), raw[8 + 16 * n :]
 
 
-def bucket_count(chunks: DataFrame) -> int:
-    """Buckets that keep a bucket's keys about as many as those of two chunks."""
-    return max(48, chunks.count() // 2)
+def bucket_count(chunks: DataFrame, each: int = 2) -> int:
+    """Buckets that keep a bucket's keys about as many as those of ``each`` chunks."""
+    return max(48, chunks.count() // each)
 
 
 def cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from podium.llm.chunks import (
-    answer, ask, bucket_count, chunked, cuts, joined, pack_arrays, read_chunk, with_answers,
+    answer, ask, bucket_count, chunked, cuts, joined, pack_arrays, read_chunk, unpack_arrays, with_answers,
 )
 from podium.llm.frames import map_batches
 from podium.llm.suffixes import byte_words, sort_positions
@@ -26,7 +26,12 @@ LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR + 1
 PLACE_BITS = np.uint64(32)
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
+# A bucket has about as many keys as so many chunks.  Every chunk sends a row to
+# every bucket, so wide buckets keep the rows of a large corpus few.
+BUCKET_CHUNKS = 4
+# Strings of a bucket are compared in so many parts, to need less memory at once.
+PARTS = 8
 # Anchors are found in pieces, as that takes about 60 bytes of memory per byte.
 PIECE_BYTES = 1 << 19
 # An anchor with more runs than this is crowded; a run can bring 35 strings.
@@ -38,22 +43,54 @@ class Anchors:
 
     ``first`` and ``count`` give each run's starts, ``doc`` its document number,
     ``hash`` its anchor's hash and ``offset`` the anchor's place after ``first``.
+    ``found`` is what ``find_anchors`` returned for the same text, if it was kept.
     """
 
-    def __init__(self, sizes: np.ndarray, text: np.ndarray):
-        ends = np.cumsum(sizes)
-        found = [[np.empty(0, np.int64)] * 4 + [np.empty(0, np.uint64)]]
-        for at in range(0, len(text) - LENGTH + 1, PIECE_BYTES):
-            found.append(anchor_runs(text[at : at + PIECE_BYTES + LENGTH - 1], at, ends))
-        self.first, self.count, self.doc, self.offset, self.hash = map(np.concatenate, zip(*found))
+    def __init__(self, sizes: np.ndarray, text: np.ndarray, found: bytes | None = None):
+        count, offset = unpack_arrays(found or find_anchors(sizes, text))
+        self.count, self.offset = count.astype(np.int64), offset.astype(np.int64)
+        # Runs follow each other without gaps, except where a document ends.
+        strings = np.maximum(sizes - LENGTH + 1, 0)
+        before = np.cumsum(self.count) - self.count
+        self.doc = np.searchsorted(np.cumsum(strings), before, "right")
+        skipped = (np.cumsum(sizes) - sizes) - (np.cumsum(strings) - strings)
+        self.first = before + skipped[self.doc]
+        eights = np.lib.stride_tricks.sliding_window_view(text, 8) if len(text) >= 8 else np.empty((0, 8), np.uint8)
+        at = self.first + self.offset
+        words = [eights[at + i].view(">u8").reshape(-1).astype(np.uint64) for i in range(0, ANCHOR, 8)]
+        # Anchors have small hashes; spread them over the whole range again.
+        self.hash = anchor_hashes(*words) * np.uint64(0x94D049BB133111EB)
+
+    def ranks(self) -> np.ndarray:
+        """The place of each run's hash among the sorted distinct hashes."""
+        order = np.argsort(self.hash)
+        hashes, ranks = self.hash[order], np.empty(len(order), np.int64)
+        ranks[order] = np.cumsum(np.concatenate([[False], hashes[1:] != hashes[:-1]])[: len(order)])
+        return ranks
+
+
+def find_anchors(sizes: np.ndarray, text: np.ndarray) -> bytes:
+    """The runs of a chunk, as the number of starts of each and its anchor's place after the first."""
+    ends, found = np.cumsum(sizes), [[np.empty(0, np.uint8)] * 2]
+    for at in range(0, len(text) - LENGTH + 1, PIECE_BYTES):
+        found.append(anchor_runs(text[at : at + PIECE_BYTES + LENGTH - 1], at, ends))
+    return pack_arrays(*map(np.concatenate, zip(*found)))
+
+
+def anchor_hashes(*words: np.ndarray) -> np.ndarray:
+    """Hashes of strings given as numbers of eight bytes each."""
+    mixed = words[0]
+    for word in words[1:]:
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
 def anchor_runs(text: np.ndarray, at: int, ends: np.ndarray) -> list[np.ndarray]:
     """The runs of a piece of text that begins at ``at``, where documents end at ``ends``."""
     words = byte_words(text)
-    mixed = (words[:-8] ^ (words[:-8] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[8:]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(32)))[: len(text) - ANCHOR + 1]
+    places = len(text) - ANCHOR + 1
+    mixed = anchor_hashes(*(words[i : i + places] for i in range(0, ANCHOR, 8)))
     # The last of equal hashes has the smallest key.
     places = np.arange(len(mixed), dtype=np.uint64)
     low = (mixed >> PLACE_BITS << PLACE_BITS) | (np.uint64(0xFFFFFFFF) - places)
@@ -71,11 +108,8 @@ def anchor_runs(text: np.ndarray, at: int, ends: np.ndarray) -> list[np.ndarray]
     starts = np.flatnonzero(whole)
     place = place[starts]
     begins = np.flatnonzero(np.diff(place, prepend=-1))
-    first = starts[begins]
-    doc = np.searchsorted(ends, first + at, "right")
-    # Anchors have small hashes; spread them over the whole range again.
-    spread = mixed[place[begins]] * np.uint64(0x94D049BB133111EB)
-    return [first + at, np.diff(begins, append=len(starts)), doc, place[begins] - first, spread]
+    count, offset = np.diff(begins, append=len(starts)), place[begins] - starts[begins]
+    return [count.astype(np.uint8), offset.astype(np.uint8)]
 
 
 def several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,6 +121,35 @@ def several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, n
     return keys[begins], docs[begins] != docs[last], last - begins + 1
 
 
+def context_rows(text: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of so many strings from ``first`` on as rows of equal width, and which bytes are theirs."""
+    width = (REACH + LENGTH + 7) // 8 * 8
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(width, np.uint8)]), width)
+    inside = np.arange(width) < (count + LENGTH - 1)[:, None]
+    return windows[first], inside
+
+
+def context_texts(text: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The texts of contexts, joined."""
+    rows, inside = context_rows(text, first, count)
+    return rows[inside]
+
+
+def equal_contexts(text: np.ndarray, first: np.ndarray, count: np.ndarray, *key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by ``key`` that brings equal contexts together, and where another one begins in it."""
+    rows, inside = context_rows(text, first, count)
+    rows[~inside] = 0
+    rows[:, -1] = count
+    words, mixed = rows.view(np.uint64), np.zeros(len(rows), np.uint64)
+    for column in words.T:
+        mixed = (mixed ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    order, new = np.lexsort((mixed, *key)), np.ones(len(rows), bool)
+    words = words[order]
+    new[1:] = (words[1:] != words[:-1]).any(axis=1)
+    return order, new
+
+
 class Contexts:
     """The distinct texts around the repeated anchors of a chunk.
 
@@ -98,26 +161,14 @@ class Contexts:
     def __init__(self, anchors: Anchors, text: np.ndarray, ids: np.ndarray, repeated: np.ndarray):
         self.runs = np.flatnonzero(repeated > 0)
         first, count = anchors.first[self.runs], anchors.count[self.runs]
-        width = REACH + LENGTH + 1
-        padded = np.concatenate([text, np.zeros(width, np.uint8)])
-        rows = np.zeros((len(self.runs), 8 + width + (-width) % 8), np.uint8)
-        rows[:, :8] = anchors.hash[self.runs].astype(">u8").view(np.uint8).reshape(-1, 8)
-        rows[:, 8] = count
-        inside = np.arange(width - 1) < (count + LENGTH - 1)[:, None]
-        windows = np.lib.stride_tricks.sliding_window_view(padded, width - 1)
-        rows[:, 9 : 8 + width] = np.where(inside, windows[first], 0)
-        keys = rows.view([("", ">u8")] * (rows.shape[1] // 8)).reshape(-1) if len(rows) else np.empty(0, "V8")
-        columns = [rows[:, i : i + 8].copy().view(">u8").reshape(-1) for i in range(0, rows.shape[1], 8)]
-        order = np.lexsort(columns[::-1]) if len(rows) else np.empty(0, np.int64)
-        keys = keys[order]
-        new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+        order, new = equal_contexts(text, first, count, anchors.hash[self.runs])
         self.of_run = np.empty(len(order), np.int64)
         self.of_run[order] = np.cumsum(new) - 1
         picked = order[new]
         self.hash = anchors.hash[self.runs][picked]
         self.crowded = repeated[self.runs][picked] > 1
         self.count = count[picked]
-        self.text = windows[first[picked]][inside[picked]]
+        self.text = context_texts(text, first[picked], count[picked])
         self.lowest = np.full(len(picked), np.iinfo(np.int64).max)
         np.minimum.at(self.lowest, self.of_run, ids[anchors.doc[self.runs]])
 
@@ -157,9 +208,9 @@ def string_starts(counts: np.ndarray) -> np.ndarray:
 
 def string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hashes of the whole strings at ``starts``."""
-    eights, hashes = np.lib.stride_tricks.sliding_window_view(text, 8), np.zeros(len(starts), np.uint64)
+    words, hashes = byte_words(text), np.zeros(len(starts), np.uint64)
     for at in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
-        hashes = (hashes ^ eights[starts + at].view("<u8").reshape(-1)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ words[starts + at]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     return hashes * np.uint64(0xBF58476D1CE4E5B9)
 
@@ -176,20 +227,67 @@ def repeated_anchors(questions: list[list[np.ndarray]], crowded_runs: int) -> tu
     return [pack_arrays(x) for x in np.split(found, np.cumsum([len(q[0]) for q in questions])[:-1])], None
 
 
+def may_repeat(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur more than once."""
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    found = np.zeros(len(hashes), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
+def lowest_documents(text: np.ndarray, counts: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The smallest document id of each string in joined contexts, whose own smallest ids are ``lowest``.
+
+    Only strings that share their hash with another one are sorted.
+    """
+    starts, least = string_starts(counts), np.repeat(lowest, counts)
+    again = np.flatnonzero(may_repeat(string_hashes(text, starts)))
+    if len(again):
+        order, begins = sort_positions(text, starts[again], LENGTH)
+        order = again[order]
+        least[order] = np.repeat(np.minimum.reduceat(least[order], begins), np.diff(begins, append=len(order)))
+    return least
+
+
 def earlier_strings(questions: list[list[np.ndarray]]) -> tuple[list[bytes], None]:
-    """Whether each string of each context starts in a document before the context's own."""
-    counts = np.concatenate([q[0] for q in questions]).astype(np.int64)
-    lowest = np.concatenate([q[1] for q in questions])
-    text = np.concatenate([q[2] for q in questions])
-    starts = string_starts(counts)
-    own = np.repeat(lowest, counts)
-    found = np.zeros(len(starts), np.uint8)
-    if len(starts):
-        order, begins = sort_positions(text, starts, LENGTH)
-        least = np.minimum.reduceat(own[order], begins)
-        found[order] = np.repeat(least, np.diff(begins, append=len(order))) < own[order]
-    ends = np.cumsum([int(q[0].sum(dtype=np.int64)) for q in questions])[:-1]
-    return [pack_arrays(x) for x in np.split(found, ends)], None
+    """Whether each string of each context starts in a document before the context's own.
+
+    A question has the number of contexts in each part of the bucket, and the
+    number of strings, the smallest document id and the text of each context.
+    """
+    told = [[] for _ in questions]
+    ends = [np.concatenate([[0], np.cumsum(q[0])]) for q in questions]
+    text_ends = [np.concatenate([[0], np.cumsum(q[1].astype(np.int64) + LENGTH - 1)]) for q in questions]
+    for low, high in zip(range(PARTS), range(1, PARTS + 1)):
+        found = compared([
+            (q[1][e[low] : e[high]].astype(np.int64), q[2][e[low] : e[high]], q[3][t[e[low]] : t[e[high]]])
+            for q, e, t in zip(questions, ends, text_ends)
+        ])
+        for answers, part in zip(told, found):
+            answers.append(part)
+    return [pack_arrays(np.concatenate(answers)) for answers in told], None
+
+
+def compared(contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """1 for each string that starts in a document before its context's own, else 0."""
+    counts, lowest, text = map(np.concatenate, zip(*contexts))
+    # Chunks share many contexts; the strings of each are compared once.
+    first = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
+    order, new = equal_contexts(text, first, counts)
+    found = np.empty(0, np.uint8)
+    if len(order):
+        picked = order[new]
+        least = lowest_documents(
+            context_texts(text, first[picked], counts[picked]),
+            counts[picked],
+            np.minimum.reduceat(lowest[order], np.flatnonzero(new)),
+        )
+        begins = np.empty(len(order), np.int64)
+        begins[order] = (np.cumsum(counts[picked]) - counts[picked])[np.cumsum(new) - 1]
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        found = (least[np.repeat(begins, counts) + number] < np.repeat(lowest, counts)).astype(np.uint8)
+    return np.split(found, np.cumsum([c[0].sum() for c in contexts])[:-1])
 
 
 def remove_repeats(documents: DataFrame, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
@@ -201,21 +299,18 @@ def remove_repeats(documents: DataFrame, crowded_runs: int = CROWDED_RUNS) -> Da
     repeats within one document stay.  Rows that share an id are no earlier than
     each other; rows without an id are left out.
     """
-    chunks = chunked(documents, CHUNK_BYTES)
-    buckets = bucket_count(chunks)
+    chunks = chunked(documents, CHUNK_BYTES, find_anchors)
+    buckets = bucket_count(chunks, BUCKET_CHUNKS)
 
     def read(row):
         ids, sizes, raw = read_chunk(row["docs"])
         text = np.frombuffer(raw, np.uint8)
-        return ids, sizes, text, Anchors(sizes, text)
+        return ids, sizes, text, Anchors(sizes, text, row["found"])
 
     def contexts(row):
         ids, sizes, text, anchors = read(row)
-        known = np.unique(anchors.hash)
         (repeated,) = joined(row["answers_0"], ["u1"])
-        return ids, sizes, text, anchors, Contexts(
-            anchors, text, ids, repeated[np.searchsorted(known, anchors.hash)]
-        )
+        return ids, sizes, text, anchors, Contexts(anchors, text, ids, repeated[anchors.ranks()])
 
     def ask_anchors(row):
         ids, _, _, anchors = read(row)
@@ -233,11 +328,13 @@ def remove_repeats(documents: DataFrame, crowded_runs: int = CROWDED_RUNS) -> Da
         yield from asked(buckets, strings.hash, np.ones(len(strings.hash), np.int64), strings.lowest, strings.text)
 
     def asked(first_bucket, hashes, counts, lowest, text):
-        bounds, ends = cuts(hashes, buckets), np.concatenate([[0], np.cumsum(counts + LENGTH - 1)])
+        parts, ends = cuts(hashes, buckets * PARTS), np.concatenate([[0], np.cumsum(counts + LENGTH - 1)])
+        bounds = parts[::PARTS]
         for b in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[b], bounds[b + 1])
             yield first_bucket + int(b), pack_arrays(
-                counts[part].astype(np.uint8), lowest[part], text[ends[part.start] : ends[part.stop]]
+                np.diff(parts[b * PARTS : (b + 1) * PARTS + 1]),
+                counts[part].astype(np.uint8), lowest[part], text[ends[part.start] : ends[part.stop]],
             )
 
     def remove(batches):
@@ -279,18 +376,19 @@ def removed_rows(ids, sizes, text, anchors: Anchors, found: Contexts, earlier: n
     later = ids[anchors.doc[found.runs]] > found.lowest[found.of_run]
     goes = np.repeat(later, count) | earlier[np.repeat(answers_at, count) + number]
     starts = np.repeat(first, count)[goes] + number[goes]
-    cover = np.zeros(len(text) + 1, np.int32)
-    cover[starts] += 1
-    cover[starts + LENGTH] -= 1
-    gone = np.cumsum(cover[:-1]) > 0
-    ends = np.cumsum(sizes)
-    begins = ends - sizes
-    opens = gone.copy()
-    opens[1:] &= ~gone[:-1]
-    opens[begins[sizes > 0]] = gone[begins[sizes > 0]]
-    total = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[np.concatenate([begins, ends[-1:]])])
-    kept = [text[a:b][~gone[a:b]].tobytes() for a, b in zip(begins, ends)]
+    doc = np.repeat(anchors.doc[found.runs], count)[goes]
+    # Starts ascend.  Strings that overlap or touch in one document are removed as one span.
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = (np.diff(starts) > LENGTH) | (np.diff(doc) > 0)
+    begins, ends, doc = starts[apart[:-1]], starts[apart[1:]] + LENGTH, doc[apart[:-1]]
+    change = np.zeros(len(text) + 1, np.int8)
+    change[begins] += 1
+    change[ends] -= 1
+    left = text[np.cumsum(change[:-1], dtype=np.int8) == 0].tobytes()
+    removed = np.bincount(doc, ends - begins, len(sizes)).astype(np.int64)
+    kept_ends = np.cumsum(sizes - removed)
+    kept = [left[a:b] for a, b in zip(kept_ends - (sizes - removed), kept_ends)]
     return {
-        "doc_id": ids, "n_bytes": sizes, "n_removed": total(gone), "n_spans": total(opens),
+        "doc_id": ids, "n_bytes": sizes, "n_removed": removed, "n_spans": np.bincount(doc, minlength=len(sizes)),
         "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept], "kept": kept,
     }

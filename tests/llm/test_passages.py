@@ -82,6 +82,27 @@ def test_strings_around_a_crowded_anchor_are_spread():
     assert 0.1 < shares.min() and shares.max() < 0.15
 
 
+def test_contexts_that_chunks_share_are_sorted_once(monkeypatch):
+    rng = random.Random(6)
+    line = rng.choices(range(97, 123), k=69)
+    own = [rng.choices(range(65, 91), k=14) + [i] + line[15:] for i in range(20)]
+
+    def question(doc, *texts):
+        contexts = np.array([2] + [0] * (passages.PARTS - 1)), np.full(2, 20, np.uint8), np.full(2, doc)
+        return [*contexts, np.array(texts, np.uint8).reshape(-1)]
+
+    compared = []
+    monkeypatch.setattr(
+        passages, "sort_positions", lambda text, starts, n: compared.extend(starts) or sort_positions(text, starts, n)
+    )
+    # Document 1 comes last, and all contexts share the line's last five strings.
+    told, _ = passages.earlier_strings([question(20 - i, line, own[i]) for i in range(20)])
+    told = [chunks.unpack_arrays(t)[0].tolist() for t in told]
+    assert told == [[1] * 20 + [0] * 15 + [1] * 5] * 19 + [[0] * 40]
+    # Those five strings of 21 different contexts, out of 20 strings in each of 40.
+    assert len(compared) == 21 * 5
+
+
 def test_empty_table_and_single_document(spark):
     check(spark, [(1, "only one " * 30)])
     df = spark.createDataFrame([], "doc_id long, text string")
