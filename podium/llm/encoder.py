@@ -59,9 +59,13 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+# Writers of short rows of ids, by their number.
+SHORT = [struct.Struct(f"<{n}I").pack for n in range(64)]
+
+
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return SHORT[len(ids)](*ids) if len(ids) < len(SHORT) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds(dict):
@@ -70,18 +74,17 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.pieces = tokenizer.model.tokenize
         self.letters = byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8")
-        stem = word.rstrip(CLOSING)
         if word.isalpha() and word.islower():  # ASCII letters only
-            ids = id_bytes([t.id for t in self.tokenizer.model.tokenize(text)])
-        elif len(stem) < len(word) and text[: len(stem.decode("utf-8"))][-1:].isalpha():
+            ids = id_bytes([t.id for t in self.pieces(word.decode("ascii"))])
+        elif (stem := word.rstrip(CLOSING)) != word and stem.decode("utf-8")[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
-        elif PLAIN_LETTERS.fullmatch(text):
+        elif PLAIN_LETTERS.fullmatch(text := word.decode("utf-8")):
             shown = "".join(map(self.letters.__getitem__, word))
-            ids = id_bytes([t.id for t in self.tokenizer.model.tokenize(shown)])
+            ids = id_bytes([t.id for t in self.pieces(shown)])
         else:
             ids = id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= WORDS_KEPT:

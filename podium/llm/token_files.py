@@ -35,17 +35,21 @@ SHARD_SCHEMA = (
 )
 
 
-def slot_counts(left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """For each pair, how many of the counted pairs share its slot: no less than its own count."""
-    bits = len(left).bit_length() + 1
+def may_be_frequent(left: np.ndarray, right: np.ndarray, counted: np.ndarray, least: int) -> np.ndarray:
+    """Which pairs share a slot with at least ``least`` counted pairs: all that are as frequent, and few others."""
+    # The more frequent the wanted pairs, the more others a slot can hold without reaching their count.
+    bits = max(8, (8 * len(left) // least).bit_length())
     mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)
-    slots = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - bits)
-    return np.bincount(slots[counted], minlength=1 << bits)[slots]
+    slots = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - bits)).astype(np.int64)
+    counts = np.bincount(slots, minlength=1 << bits)
+    if not counted.all():
+        counts -= np.bincount(slots[~counted], minlength=1 << bits)
+    return (counts >= least)[slots]
 
 
-def apart(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+def apart(left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Which places start a pair that overlaps no other of its kind: in a run of one symbol, every second."""
-    same = np.flatnonzero(symbols[places] == symbols[places + 1])
+    same = np.flatnonzero(left == right)
     index = np.arange(len(same))
     run = np.maximum.accumulate(np.where(np.diff(places[same], prepend=-2) == 1, 0, index))
     starts = np.ones(len(places), bool)
@@ -64,9 +68,11 @@ def replace_pairs(
     not replaced.  The most frequent pair never loses, so a round without a pair has
     none to find.
     """
-    starts = apart(symbols, places)
-    often = slot_counts(symbols[places], symbols[places + 1], starts) >= least
-    at = places[often & starts]
+    everywhere = len(places) == len(symbols) - 1
+    left, right = (symbols[:-1], symbols[1:]) if everywhere else (symbols[places], symbols[places + 1])
+    starts = apart(left, right, places)
+    often = np.flatnonzero(may_be_frequent(left, right, starts, least))
+    at = places[often[starts[often]]]
     keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
     pairs, rule, counts = np.unique(keys, return_inverse=True, return_counts=True)
     frequent = counts[rule] >= least
@@ -82,12 +88,16 @@ def replace_pairs(
     at, rule = at[pays[rule]], rule[pays[rule]]
     kept = np.ones(len(symbols), bool)
     kept[at + 1] = False
+    out = symbols[kept]
+    # Every replaced pair before a place has moved it down by one.
+    out[at - np.arange(len(at))] = first_new + (np.cumsum(pays) - 1)[rule]
+    if least > LEAST_COUNT:  # less frequent pairs come next, and may be anywhere
+        return out, np.arange(len(out) - 1), pairs[pays]
     # Counts of other pairs only fall, so only new symbols make new frequent pairs.
     again = np.zeros(len(symbols), bool)
     again[places[often]] = again[at] = again[np.maximum(at - 1, 0)] = True
-    places, out = np.flatnonzero(again[kept]), symbols[kept]
-    # Every replaced pair before a place has moved it down by one.
-    out[at - np.arange(len(at))] = first_new + (np.cumsum(pays) - 1)[rule]
+    places = np.flatnonzero(again & kept)
+    places -= np.searchsorted(at, places)
     return out, places[places < len(out) - 1], pairs[pays]
 
 
@@ -104,6 +114,20 @@ class Grammar:
         known = np.concatenate([np.ones(1, np.int64), self.lengths])
         return known[np.maximum(symbols.astype(np.int64) - self.terminals + 1, 0)]
 
+    def _expanded(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of the symbols, joined."""
+        sizes = self._length_of(symbols)
+        places = np.cumsum(sizes) - sizes
+        told = np.empty(int(sizes.sum()), np.uint32)
+        # Every pass writes the ids and puts both parts of each other symbol in its place.
+        while len(symbols):
+            made = symbols >= self.terminals
+            told[places[~made]] = symbols[~made]
+            left, right = self.rules[symbols[made] - self.terminals].T
+            places = np.concatenate([places[made], places[made] + self._length_of(left)])
+            symbols = np.concatenate([left, right])
+        return told
+
     def ids(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``start`` to ``end``, expanding only the symbols that reach into that range."""
         ends = np.cumsum(self._length_of(self.symbols))
@@ -113,16 +137,19 @@ class Grammar:
             return np.empty(0, np.uint32)
         low, high = np.searchsorted(ends, [start, end - 1], "right")
         begin = int(ends[low - 1]) if low else 0
-        told = np.empty(int(ends[high]) - begin, np.uint32)
         symbols = self.symbols[low : high + 1]
         places = ends[low : high + 1] - self._length_of(symbols) - begin
-        # Every pass writes the ids and puts both parts of each other symbol in its place.
-        while len(symbols):
-            made = symbols >= self.terminals
-            told[places[~made]] = symbols[~made]
-            left, right = self.rules[symbols[made] - self.terminals].T
-            places = np.concatenate([places[made], places[made] + self._length_of(left)])
-            symbols = np.concatenate([left, right])
+        told = np.empty(int(ends[high]) - begin, np.uint32)
+        made = symbols >= self.terminals
+        told[places[~made]] = symbols[~made]
+        # Each rule in use is expanded once and copied to all its places.
+        rule, places = symbols[made] - self.terminals, places[made]
+        used = np.flatnonzero(np.bincount(rule, minlength=len(self.rules)))
+        copies, starts = self._expanded((used + self.terminals).astype(np.uint32)), np.zeros(len(self.rules), np.int64)
+        starts[used] = np.cumsum(self.lengths[used]) - self.lengths[used]
+        sizes = self.lengths[rule]
+        before, number = np.cumsum(sizes) - sizes, np.arange(sizes.sum())
+        told[np.repeat(places - before, sizes) + number] = copies[np.repeat(starts[rule] - before, sizes) + number]
         return told[start - begin : end - begin]
 
 
@@ -135,7 +162,7 @@ def repair(ids: np.ndarray) -> Grammar:
     while len(places):
         symbols, places, pairs = replace_pairs(symbols, places, least, terminals + len(lengths) - 1)
         if least > LEAST_COUNT:
-            least, places = least // 4, np.arange(len(symbols) - 1)
+            least //= 4
         elif not len(pairs):
             break
         new = np.column_stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).astype(np.int64)

@@ -111,3 +111,18 @@ def test_pairs_left_in_a_random_grammar_save_nothing():
     grammar = token_files.repair(ids)
     assert np.array_equal(grammar.ids(), ids)
     assert max(pair_counts(grammar.symbols.tolist()).values()) < 4
+
+
+def test_slots_miss_no_frequent_pair_and_are_few_for_very_frequent_ones(monkeypatch):
+    rng = np.random.default_rng(2)
+    symbols = rng.integers(0, 60, 20_000, np.uint32) * rng.integers(0, 2, 20_000, np.uint32)
+    left, right = symbols[:-1], symbols[1:]
+    counted = rng.random(len(left)) < 0.9
+    _, pair, counts = np.unique(left * 60 + right, return_inverse=True, return_counts=True)
+    counts = np.bincount(pair[counted], minlength=len(counts))
+    slots, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, minlength: slots.append(minlength) or bincount(x, minlength=minlength))
+    for least in (4, 16, 64, 256):
+        found = token_files.may_be_frequent(left, right, counted, least)
+        assert found[counts[pair] >= least].all() and not found.all()
+    assert slots[-1] * 32 <= slots[0]
